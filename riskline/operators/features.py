@@ -20,7 +20,8 @@ AGGREGATE_COLUMNS = [
     "Value_std", "transaction_frequency",
 ]
 RFM_COLUMNS = ["Recency", "Frequency", "Monetary"]
-CALENDAR_COLUMNS = list(calendar_columns(F.lit(None)).keys())
+CALENDAR_COLUMNS = ["transaction_hour", "transaction_day", "transaction_month", "transaction_year",
+                    "transaction_dayofweek", "transaction_weekend"]
 
 
 def calendar_features(df: DataFrame, time_col: str = "TransactionStartTime") -> DataFrame:
