@@ -32,7 +32,8 @@ def bucketed_rank(df: DataFrame, hash_col: str, partition_cols: list[str], tie_c
     """
     n = total_rows if total_rows is not None else df.count()
     bits = max(0, min(20, math.ceil(math.log2(max(1, n) / rows_per_bucket)))) if n > rows_per_bucket else 0
-    bucket = (F.shiftrightunsigned(F.col(hash_col), 64 - bits) if bits else F.lit(0)).cast("long")
+    # Arithmetic shift: bucket order follows the signed hash order used within buckets.
+    bucket = (F.shiftright(F.col(hash_col), 64 - bits) if bits else F.lit(0)).cast("long")
     with_bucket = df.withColumn("_bucket", bucket)
     sizes = with_bucket.groupBy(*partition_cols, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
     before = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
