@@ -51,12 +51,23 @@ def customer_aggregates(df: DataFrame, key: str = "CustomerId") -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggregate_exprs())
 
 
-def _rfm_from_last_seen(per_customer: DataFrame, snapshot: Column | None) -> DataFrame:
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder (lineage cut, reusable)."""
+    from riskline.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _with_recency(per_key: DataFrame, key: str, snapshot: Column | None) -> DataFrame:
+    """Recency from ``_last_seen``; without an explicit snapshot the latest time of
+    the whole table is used, taken from the per-key table (null key included)."""
     if snapshot is None:
-        snap = per_customer.agg(F.max("_last_seen").alias("_snapshot"))
-        per_customer = per_customer.join(F.broadcast(snap), how="cross")
+        per_key = _checkpointed(per_key)
+        snap = per_key.agg(F.max("_last_seen").alias("_snapshot"))
+        per_key = per_key.join(F.broadcast(snap), how="cross")
         snapshot = F.col("_snapshot")
-    return per_customer.withColumn("Recency", floor_days_between(snapshot, F.col("_last_seen")))
+    return per_key.where(F.col(key).isNotNull()).withColumn(
+        "Recency", floor_days_between(snapshot, F.col("_last_seen")))
 
 
 def rfm(df: DataFrame, snapshot=None, key: str = "CustomerId",
@@ -64,23 +75,27 @@ def rfm(df: DataFrame, snapshot=None, key: str = "CustomerId",
     """Recency, Frequency and Monetary per non-null customer.
 
     Recency is the floor of days from the customer's latest time to ``snapshot``
-    (default: the latest time in the table); later rows are not filtered out, so
-    an explicit snapshot can give negative recency.
+    (default: the latest time in the whole table); later rows are not filtered
+    out, so an explicit snapshot can give negative recency.
+
+    The per-customer table is aggregated once (rows with a null customer form
+    one extra group so the table-wide latest time comes from the same pass) and
+    checkpointed, so the transactions are scanned a single time.
     """
-    per_customer = (df.where(F.col(key).isNotNull()).groupBy(key).agg(
+    base = df if snapshot is None else df.where(F.col(key).isNotNull())
+    per_customer = base.groupBy(key).agg(
         F.max(time_col).alias("_last_seen"),
         F.count("TransactionId").alias("Frequency"),
-        F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("Monetary")))
+        F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("Monetary"))
     snap_col = None if snapshot is None else F.lit(snapshot).cast("timestamp")
-    return _rfm_from_last_seen(per_customer, snap_col).select(key, *RFM_COLUMNS)
+    return _with_recency(per_customer, key, snap_col).select(key, *RFM_COLUMNS)
 
 
 def customer_risk_features(df: DataFrame, key: str = "CustomerId",
                            time_col: str = "TransactionStartTime") -> DataFrame:
     """The ten aggregates and R, F, M from a single customer aggregation."""
-    per_customer = (df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        *aggregate_exprs(), F.max(time_col).alias("_last_seen")))
-    out = _rfm_from_last_seen(per_customer, None)
+    per_customer = df.groupBy(key).agg(*aggregate_exprs(), F.max(time_col).alias("_last_seen"))
+    out = _with_recency(per_customer, key, None)
     return out.select(key, *AGGREGATE_COLUMNS, "Recency",
                       F.col("transaction_frequency").alias("Frequency"),
                       F.col("total_transaction_amount").alias("Monetary"))

@@ -61,7 +61,7 @@ CUSTOMER_CTES = """, cust AS (
          count(TransactionId) AS transaction_frequency,
          max(TransactionStartTime) AS last_seen
   FROM t WHERE CustomerId IS NOT NULL GROUP BY CustomerId),
-snap AS (SELECT max(last_seen) AS snapshot FROM cust),
+snap AS (SELECT max(TransactionStartTime) AS snapshot FROM t),
 rfm AS (
   SELECT CustomerId,
          CAST(floor((epoch_us(snapshot) - epoch_us(last_seen)) / 86400000000.0) AS BIGINT) AS Recency,
