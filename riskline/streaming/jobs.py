@@ -17,7 +17,7 @@ from riskline.operators.scoring import score_with, typed_requests, validate_requ
 from riskline.session import work_path
 from riskline.sources.schema import RAW_TRANSACTION_SCHEMA, SCORE_REQUEST_SCHEMA
 from riskline.sources.tables import load_transactions, table_path
-from riskline.streaming.core import batch_writer, file_stream, latest_per_key, read_log, run_to_end
+from riskline.streaming.core import batch_writer, current_table, file_stream, read_log, run_to_end
 
 # Longest lateness the daily counts accept: rows arrive up to 12 days late.
 DAILY_LATENESS = "14 days"
@@ -48,7 +48,7 @@ def customer_aggregates_updates(stream: DataFrame) -> DataFrame:
 def run_customer_aggregates(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     stream = file_stream(spark, source, RAW_TRANSACTION_SCHEMA)
     run_to_end(customer_aggregates_updates(stream), batch_writer((out, lambda b: b)), checkpoint)
-    return latest_per_key(read_log(spark, out, _AGG_SCHEMA), ["CustomerId"])
+    return current_table(spark, out, _AGG_SCHEMA, ["CustomerId"])
 
 
 def customer_aggregates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def daily_volume_updates(stream: DataFrame, lateness: str = DAILY_LATENESS) -> D
 def run_daily_volume(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     stream = file_stream(spark, source, RAW_TRANSACTION_SCHEMA)
     run_to_end(daily_volume_updates(stream), batch_writer((out, lambda b: b)), checkpoint)
-    latest = latest_per_key(read_log(spark, out, _DAILY_SCHEMA), ["window_start"])
+    latest = current_table(spark, out, _DAILY_SCHEMA, ["window_start"])
     return latest.select(utc_date(F.col("window_start")).alias("transaction_date"), "transactions")
 
 
@@ -109,7 +109,7 @@ def request_count_updates(stream: DataFrame) -> DataFrame:
 def run_request_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     stream = file_stream(spark, source, SCORE_REQUEST_SCHEMA)
     run_to_end(request_count_updates(stream), batch_writer((out, lambda b: b)), checkpoint)
-    latest = latest_per_key(read_log(spark, out, _REQ_COUNT_SCHEMA), ["hour_start", "request_id"])
+    latest = current_table(spark, out, _REQ_COUNT_SCHEMA, ["hour_start", "request_id"])
     return latest.groupBy("hour_start").agg(
         F.sum("deliveries").cast("bigint").alias("deliveries"), F.count(F.lit(1)).alias("distinct_requests"),
         F.sum("valid").cast("bigint").alias("valid"))
@@ -185,7 +185,7 @@ def dedupe_updates(stream: DataFrame) -> DataFrame:
 def run_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     stream = file_stream(spark, source, SCORE_REQUEST_SCHEMA)
     run_to_end(dedupe_updates(stream), batch_writer((out, lambda b: b)), checkpoint)
-    return latest_per_key(read_log(spark, out, _FIRST_SCHEMA), ["request_id"], order=["deliveries"])
+    return current_table(spark, out, _FIRST_SCHEMA, ["request_id"], order=["deliveries"])
 
 
 def dedupe_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

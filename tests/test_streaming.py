@@ -67,3 +67,20 @@ def test_score_stream_refuses_without_model(spark, odd_dir):
         jobs.run_score_stream(spark, os.path.join(odd_dir, "score_requests.parquet"),
                               os.path.join(scratch, "no-model"), os.path.join(scratch, "out"),
                               os.path.join(scratch, "ckpt"))
+
+
+def test_log_compaction_keeps_latest_rows(spark):
+    from pyspark.sql import types as T
+    from riskline.streaming.core import _child_dirs, current_table
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(scratch, "log")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    updates = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)]]
+    for i, rows in enumerate(updates[:3]):
+        spark.createDataFrame(rows, schema).write.parquet(f"{out}/batch_id={i}")
+    first = {r["k"]: r["v"] for r in current_table(spark, out, schema, ["k"], compact_after=1).collect()}
+    assert first == {"a": 2, "b": 1, "c": 5}
+    assert _child_dirs(spark, out + "_snapshots", "upto=") == ["upto=2"]
+    spark.createDataFrame(updates[3], schema).write.parquet(f"{out}/batch_id=3")
+    second = {r["k"]: r["v"] for r in current_table(spark, out, schema, ["k"], compact_after=1).collect()}
+    assert second == {"a": 2, "b": 7, "c": 5}
