@@ -10,7 +10,7 @@ from riskline.operators import features, segments
 from riskline.plans.common import CUSTOMER_CTES, TYPED_TRANSACTIONS_CTE, transactions
 from riskline.session import work_path
 from riskline.sources.sinks import write_table
-from riskline.sources.tables import table_path
+from riskline.sources.tables import input_fingerprint, table_path, table_written
 
 
 def rfm_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +116,7 @@ def proxy_labels(tx: DataFrame, k: int = 3, seed: int = 42, starts: int = 10) ->
 
 def labelled_path(spark: SparkSession, data_dir: str) -> str:
     """Where the labelled transactions of ``data_dir`` are written."""
-    import hashlib
-    return work_path(spark, "labelled", hashlib.sha1(table_path(data_dir, "transactions").encode()).hexdigest()[:16])
+    return work_path(spark, "labelled", input_fingerprint(spark, table_path(data_dir, "transactions")))
 
 
 def label_high_risk_customers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -136,8 +135,6 @@ def label_high_risk_customers(spark: SparkSession, data_dir: str, out_path: str
 def labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled table of ``data_dir``, built once and then read from the work folder."""
     path = labelled_path(spark, data_dir)
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    if not table_written(spark, path):
         label_high_risk_customers(spark, data_dir, path)
-        return spark.read.parquet(path)
+    return spark.read.parquet(path)

@@ -86,3 +86,31 @@ def read_score_requests(spark: SparkSession, path: str) -> DataFrame:
 def read_batch_requests(spark: SparkSession, path: str) -> DataFrame:
     """Batch scoring calls: id, receive time, caller, JSON array payload."""
     return _read_declared(spark, path, BATCH_REQUEST_SCHEMA, "parquet")
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Short hash of a table's location, total size and latest modification time.
+
+    Derived outputs (labelled tables, fitted models) are stored under this key,
+    so new or changed input files lead to fresh outputs.
+    """
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size, mtime = 0, 0
+    if fs.exists(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            size += st.getLen()
+            mtime = max(mtime, st.getModificationTime())
+    return hashlib.sha1(f"{path}|{size}|{mtime}".encode()).hexdigest()[:16]
+
+
+def table_written(spark: SparkSession, path: str) -> bool:
+    """True when a completed write (its ``_SUCCESS`` marker) exists at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
