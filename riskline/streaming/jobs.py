@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskline.functions.time import utc_date
 from riskline.operators.features import AGGREGATE_COLUMNS, aggregate_exprs
@@ -128,64 +124,43 @@ _FIRST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("sent_at", T.TimestampType()), T.StructField("customer_id", T.StringType()),
     T.StructField("payload", T.StringType()), T.StructField("deliveries", T.LongType())])
-_STATE_SCHEMA = T.StructType(_FIRST_SCHEMA.fields[1:])
-
-# Re-deliveries arrive within this long of the first delivery.
-REDELIVERY_WINDOW_MS = 3_600_000
-
-
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep each request's earliest delivery (smaller payload on ties, nulls last)
-    and its delivery count; forget the request once the re-delivery window closes."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = state.get if state.exists else None
-    count = best[4] if best else 0
-    for pdf in batches:
-        count += len(pdf)
-        for rec in pdf.itertuples(index=False):
-            cand = (rec.received_at, rec.sent_at, rec.customer_id, rec.payload)
-            if best is None or _earlier(cand, best):
-                best = cand
-    best = tuple(_plain(v) for v in best)
-    received = pd.Timestamp(best[0])
-    state.update((best[0], best[1], best[2], best[3], count))
-    state.setTimeoutTimestamp(int(received.timestamp() * 1000) + REDELIVERY_WINDOW_MS)
-    yield pd.DataFrame([{"request_id": key[0], "received_at": best[0], "sent_at": best[1],
-                         "customer_id": best[2], "payload": best[3], "deliveries": count}])
-
-
-def _plain(v):
-    """State and output values as plain Python objects (missing as None)."""
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    return v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
-
-
-def _earlier(a, b) -> bool:
-    ta, tb = pd.Timestamp(a[0]), pd.Timestamp(b[0])
-    if ta != tb:
-        return ta < tb
-    pa, pb = a[3], b[3]
-    if pa is None or (isinstance(pa, float) and pd.isna(pa)):
-        return False
-    if pb is None or (isinstance(pb, float) and pd.isna(pb)):
-        return True
-    return pa < pb
+_DEDUPE_LOG_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType())] + _FIRST_SCHEMA.fields)
+
+# Re-deliveries arrive within an hour of the first; state is kept a little longer.
+REDELIVERY_WATERMARK = "2 hours"
+
+
+def _delivery_order():
+    """Earliest receipt first; on ties the smaller payload, null payloads last."""
+    return F.struct(F.col("received_at"), F.col("payload").isNull(), F.col("payload"))
+
+
+def _delivery_row():
+    return F.struct("received_at", "sent_at", "customer_id", "payload")
 
 
 def dedupe_updates(stream: DataFrame) -> DataFrame:
-    """First delivery and delivery count per request id, updated as copies arrive."""
-    return (stream.withWatermark("received_at", "1 hour").groupBy("request_id")
-            .applyInPandasWithState(_first_delivery, _FIRST_SCHEMA, _STATE_SCHEMA, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+    """Per (receipt hour, request id): the earliest delivery and the delivery count.
+
+    A built-in streaming aggregation; each hour's state is dropped once the
+    watermark passes it. A request whose copies straddle an hour boundary has
+    one row per hour, merged when the result is read.
+    """
+    return (stream.withWatermark("received_at", REDELIVERY_WATERMARK)
+            .groupBy(F.window("received_at", "1 hour"), "request_id")
+            .agg(F.min_by(_delivery_row(), _delivery_order()).alias("first"),
+                 F.count(F.lit(1)).alias("deliveries"))
+            .select(F.col("window.start").alias("window_start"), "request_id", "first.*", "deliveries"))
 
 
 def run_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     stream = file_stream(spark, source, SCORE_REQUEST_SCHEMA)
     run_to_end(dedupe_updates(stream), batch_writer((out, lambda b: b)), checkpoint)
-    return current_table(spark, out, _FIRST_SCHEMA, ["request_id"], order=["deliveries"])
+    per_hour = current_table(spark, out, _DEDUPE_LOG_SCHEMA, ["window_start", "request_id"])
+    merged = per_hour.groupBy("request_id").agg(
+        F.min_by(_delivery_row(), _delivery_order()).alias("first"),
+        F.sum("deliveries").cast("bigint").alias("deliveries"))
+    return merged.select("request_id", "first.*", "deliveries")
 
 
 def dedupe_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
