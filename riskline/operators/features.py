@@ -3,7 +3,7 @@
 All customer measures come from one ``groupBy(CustomerId)`` with partial
 (map-side) aggregation, so a customer holding a large share of the rows costs
 no more than any other key. The table-wide snapshot is a one-row aggregate
-joined back by broadcast.
+read as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -63,9 +63,7 @@ def _with_recency(per_key: DataFrame, key: str, snapshot: Column | None) -> Data
     the whole table is used, taken from the per-key table (null key included)."""
     if snapshot is None:
         per_key = _checkpointed(per_key)
-        snap = per_key.agg(F.max("_last_seen").alias("_snapshot"))
-        per_key = per_key.join(F.broadcast(snap), how="cross")
-        snapshot = F.col("_snapshot")
+        snapshot = per_key.agg(F.max("_last_seen")).scalar()
     return per_key.where(F.col(key).isNotNull()).withColumn(
         "Recency", floor_days_between(snapshot, F.col("_last_seen")))
 

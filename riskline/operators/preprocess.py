@@ -1,8 +1,8 @@
 """Imputation, scaling and categorical encoding as lazy DataFrame operators.
 
 Fitted statistics (medians, modes, means, level lists) are computed by a
-single-row aggregate and attached by a broadcast cross join, so nothing passes
-through the driver and the transform stays one pipelined stage. Level lists
+single-row aggregate and read as a scalar subquery, so nothing passes through
+the driver and the transform stays one pipelined stage. Level lists
 are held as sorted arrays (``array_sort(collect_set(...))``), bounded by the
 number of levels of a categorical column.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions.numeric import nan_to_null, non_finite_to_null
+from riskline.functions.scalar import scalar_row
 
 # Identifier, time and target columns never used as features.
 ID_AND_TIME_COLUMNS = ["TransactionId", "BatchId", "CustomerId", "SubscriptionId", "TransactionStartTime"]
@@ -32,17 +33,10 @@ def training_columns(columns: list[str], target: str = "is_high_risk",
             if c not in dropped and not any(c.startswith(p) for p in AGGREGATE_PREFIXES)]
 
 
-def _with_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
-    # ``stats`` is always a single-row aggregate, so the broadcast is bounded.
-    return df.crossJoin(F.broadcast(stats))
-
-
 def impute_median(df: DataFrame, cols: list[str]) -> DataFrame:
     """Fill null/NaN in ``cols`` with the exact interpolated median of the column."""
-    stats = df.agg(*[F.median(nan_to_null(F.col(c).cast("double"))).alias(f"_med_{c}") for c in cols])
-    filled = _with_stats(df, stats).withColumns(
-        {c: F.coalesce(nan_to_null(F.col(c).cast("double")), F.col(f"_med_{c}")) for c in cols})
-    return filled.select(*df.columns)
+    stats = scalar_row(df.agg(*[F.median(nan_to_null(F.col(c).cast("double"))).alias(f"_med_{c}") for c in cols]))
+    return df.withColumns({c: F.coalesce(nan_to_null(F.col(c).cast("double")), stats[f"_med_{c}"]) for c in cols})
 
 
 def clean_non_finite(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -53,20 +47,18 @@ def clean_non_finite(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def impute_mode(df: DataFrame, cols: list[str]) -> DataFrame:
     """Fill nulls with the most frequent value; ties go to the smallest value."""
-    stats = df.agg(*[F.mode(c, deterministic=True).alias(f"_mode_{c}") for c in cols])
-    filled = _with_stats(df, stats).withColumns({c: F.coalesce(F.col(c), F.col(f"_mode_{c}")) for c in cols})
-    return filled.select(*df.columns)
+    stats = scalar_row(df.agg(*[F.mode(c, deterministic=True).alias(f"_mode_{c}") for c in cols]))
+    return df.withColumns({c: F.coalesce(F.col(c), stats[f"_mode_{c}"]) for c in cols})
 
 
 def scale_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Median-fill, then (x - mean) / population std of the filled column (0 when std is 0)."""
     filled = impute_median(df, cols)
-    stats = filled.agg(*[e for c in cols for e in (F.avg(c).alias(f"_mu_{c}"),
-                                                   F.stddev_pop(c).alias(f"_sd_{c}"))])
-    scaled = _with_stats(filled, stats).withColumns({
-        c: F.when(F.col(f"_sd_{c}") == 0, F.lit(0.0))
-            .otherwise((F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}")) for c in cols})
-    return scaled.select(*df.columns)
+    stats = scalar_row(filled.agg(*[e for c in cols for e in (F.avg(c).alias(f"_mu_{c}"),
+                                                              F.stddev_pop(c).alias(f"_sd_{c}"))]))
+    return filled.withColumns({
+        c: F.when(stats[f"_sd_{c}"] == 0, F.lit(0.0))
+            .otherwise((F.col(c) - stats[f"_mu_{c}"]) / stats[f"_sd_{c}"]) for c in cols})
 
 
 def level_arrays(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -81,9 +73,10 @@ def _indicator(levels: Column, value: Column) -> Column:
 def one_hot(df: DataFrame, cols: list[str], suffix: str = "_onehot", fill_mode: bool = True) -> DataFrame:
     """Mode-fill (optional), then one array slot per sorted level, none dropped."""
     base = impute_mode(df, cols) if fill_mode else df
-    levels = level_arrays(base, cols)
-    out = _with_stats(base, levels).withColumns(
-        {f"{c}{suffix}": _indicator(F.col(f"_lv_{c}"), F.col(c)) for c in cols})
+    levels = scalar_row(level_arrays(base, cols))
+    # Bind the level lists to columns first: higher-order functions cannot hold subqueries.
+    staged = base.withColumns({f"_lv_{c}": levels[f"_lv_{c}"] for c in cols})
+    out = staged.withColumns({f"{c}{suffix}": _indicator(F.col(f"_lv_{c}"), F.col(c)) for c in cols})
     return out.select(*df.columns, *[f"{c}{suffix}" for c in cols])
 
 
@@ -93,10 +86,11 @@ def dummy_encode(df: DataFrame, cols: list[str], suffix: str = "_dummies") -> Da
     A null, the first level or an unseen level gives all zeros; a column with a
     single level gives an empty array.
     """
-    levels = level_arrays(df, cols)
-    out = _with_stats(df, levels).withColumns({
-        f"{c}{suffix}": _indicator(F.slice(F.col(f"_lv_{c}"), 2, F.greatest(F.size(F.col(f"_lv_{c}")) - 1, F.lit(0))),
-                                   F.col(c)) for c in cols})
+    levels = scalar_row(level_arrays(df, cols))
+    # Bind the level lists (all but the first) to columns: higher-order functions cannot hold subqueries.
+    staged = df.withColumns({f"_lv_{c}": F.slice(levels[f"_lv_{c}"], 2, F.greatest(F.size(levels[f"_lv_{c}"]) - 1,
+                                                                                 F.lit(0))) for c in cols})
+    out = staged.withColumns({f"{c}{suffix}": _indicator(F.col(f"_lv_{c}"), F.col(c)) for c in cols})
     return out.select(*df.columns, *[f"{c}{suffix}" for c in cols])
 
 

@@ -2,7 +2,8 @@
 
 Whole-table statistics are wide single-pass aggregates (one expression per
 column) collapsed to one row by partial aggregation; the per-column rows are
-then produced with ``inline`` on that single row. Only per-value counts
+then produced with ``inline`` on that single row. Statistics that a second
+pass needs (quartiles, fences) are read as scalar subqueries. Only per-value counts
 (top values, histograms, daily volume) shuffle, and they shuffle already
 partially aggregated rows.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskline.functions.numeric import clean_numeric, is_numeric_type, safe_corr
+from riskline.functions.scalar import scalar_row
 from riskline.functions.time import utc_date
 
 
@@ -120,8 +122,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 50) -> DataFrame:
     counted = (long.join(F.broadcast(stats), "column_name")
                .select("column_name", snapped.alias("bin"))
                .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count")))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    frame = F.broadcast(stats).crossJoin(grid)
+    frame = stats.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     return (frame.join(counted, ["column_name", "bin"], "left")
             .select("column_name", "bin", edge(F.col("bin") - 1).alias("lower"),
                     edge(F.col("bin")).alias("upper"),
@@ -135,19 +136,17 @@ def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     so whiskers and outlier counts come from one pass after the quartiles.
     """
     clean = df.select([_present(df, c).alias(c) for c in cols])
-    quart = clean.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, c in enumerate(cols)])
+    quart = scalar_row(clean.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, c in enumerate(cols)]))
     exprs = []
     for i, c in enumerate(cols):
-        q = F.col(f"q{i}")
+        q = quart[f"q{i}"]
         iqr = q[2] - q[0]
         low, high = q[0] - 1.5 * iqr, q[2] + 1.5 * iqr
         x = F.col(c)
-        exprs += [F.first(q).alias(f"q{i}"),
-                  F.min(F.when(x >= low, x)).alias(f"lw{i}"),
+        exprs += [F.min(F.when(x >= low, x)).alias(f"lw{i}"),
                   F.max(F.when(x <= high, x)).alias(f"uw{i}"),
                   F.count_if((x < low) | (x > high)).alias(f"o{i}")]
-    # ``quart`` is a single row, so broadcasting it is always safe.
-    stats = clean.crossJoin(F.broadcast(quart)).agg(*exprs)
+    stats = clean.agg(*exprs).select("*", *[quart[f"q{i}"].alias(f"q{i}") for i in range(len(cols))])
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"q{i}")[0].alias("q1"),
                         F.col(f"q{i}")[1].alias("median"), F.col(f"q{i}")[2].alias("q3"),
                         F.col(f"lw{i}").alias("lower_whisker"), F.col(f"uw{i}").alias("upper_whisker"),
@@ -188,15 +187,14 @@ def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFram
 
 def _fence_outliers(df: DataFrame, cols: list[str], quartiles) -> DataFrame:
     clean = df.select([_present(df, c).alias(c) for c in cols])
-    quart = clean.agg(*[quartiles(F.col(c)).alias(f"q{i}") for i, c in enumerate(cols)])
+    quart = scalar_row(clean.agg(*[quartiles(F.col(c)).alias(f"q{i}") for i, c in enumerate(cols)]))
     exprs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        q = F.col(f"q{i}")
+        q = quart[f"q{i}"]
         iqr = q[1] - q[0]
         lo, hi = q[0] - 1.5 * iqr, q[1] + 1.5 * iqr
-        exprs += [F.first(q).alias(f"q{i}"),
-                  F.count_if((F.col(c) < lo) | (F.col(c) > hi)).alias(f"o{i}")]
-    counted = clean.crossJoin(F.broadcast(quart)).agg(*exprs)
+        exprs += [F.count_if((F.col(c) < lo) | (F.col(c) > hi)).alias(f"o{i}")]
+    counted = clean.agg(*exprs).select("*", *[quart[f"q{i}"].alias(f"q{i}") for i in range(len(cols))])
     structs = []
     for i, c in enumerate(cols):
         q = F.col(f"q{i}")
@@ -242,9 +240,8 @@ def class_distribution(df: DataFrame, target: str) -> DataFrame:
     """Count and share of each non-null target value."""
     counts = df.where(F.col(target).isNotNull()).groupBy(F.col(target).alias("value")).agg(
         F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        F.col("value").cast("int"), "rows", (F.col("rows") / F.col("_total")).alias("share"))
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.select(F.col("value").cast("int"), "rows", (F.col("rows") / total).alias("share"))
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
@@ -260,8 +257,8 @@ def column_cardinality(df: DataFrame) -> DataFrame:
 def id_like_columns(df: DataFrame, share: float = 0.9) -> DataFrame:
     """Columns whose distinct count exceeds ``share`` of the rows."""
     card = column_cardinality(df)
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    return (card.crossJoin(F.broadcast(rows)).where(F.col("distinct") > F.lit(share) * F.col("rows"))
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    return (card.withColumn("rows", rows).where(F.col("distinct") > F.lit(share) * F.col("rows"))
             .select("column_name", "distinct", "rows",
                     (F.lit(100.0) * F.col("distinct") / F.col("rows")).alias("percent")))
 

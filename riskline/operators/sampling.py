@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskline.functions.scalar import scalar_row
+
 
 def seeded_hash(seed: int, *cols: Column) -> Column:
     """64-bit hash of the seed and the given columns (nulls hash deterministically)."""
@@ -108,9 +110,8 @@ def stratified_folds(df: DataFrame, label: str, k: int = 3, seed: int = 42, fold
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:
     """Per class: rows and weight n / (classes x rows in class); null labels left out."""
     counts = df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    totals = counts.agg(F.sum("rows").alias("_n"), F.count(F.lit(1)).alias("_c"))
-    return counts.crossJoin(F.broadcast(totals)).select(
-        label, "rows", (F.col("_n") / (F.col("_c") * F.col("rows"))).alias("weight"))
+    totals = scalar_row(counts.agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("c")))
+    return counts.select(label, "rows", (totals["n"] / (totals["c"] * F.col("rows"))).alias("weight"))
 
 
 def with_balanced_weight(df: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:

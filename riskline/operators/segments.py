@@ -1,7 +1,8 @@
 """Customer segmentation and the proxy risk label.
 
-Cluster statistics are k-row tables, so windows over all clusters and
-broadcasts of the cluster table are bounded by k.
+Cluster statistics are k-row tables, so windows over all clusters are bounded
+by k; single values (population statistics, the chosen cluster) are scalar
+subqueries.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskline.functions.scalar import scalar_row
+
 RFM = ["Recency", "Frequency", "Monetary"]
 SCALED = ["recency_scaled", "frequency_scaled", "monetary_scaled"]
 
@@ -16,10 +19,10 @@ SCALED = ["recency_scaled", "frequency_scaled", "monetary_scaled"]
 def standardize_rfm(rfm: DataFrame, key: str = "CustomerId") -> DataFrame:
     """Missing R, F, M become 0, then (x - mean) / population std (0 for a constant)."""
     filled = rfm.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in RFM])
-    stats = filled.agg(*[e for c in RFM for e in (F.avg(c).alias(f"_mu_{c}"), F.stddev_pop(c).alias(f"_sd_{c}"))])
-    joined = filled.crossJoin(F.broadcast(stats))
-    return joined.select(key, *[
-        F.when(F.col(f"_sd_{c}") == 0, F.lit(0.0)).otherwise((F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}"))
+    stats = scalar_row(filled.agg(*[e for c in RFM
+                                    for e in (F.avg(c).alias(f"_mu_{c}"), F.stddev_pop(c).alias(f"_sd_{c}"))]))
+    return filled.select(key, *[
+        F.when(stats[f"_sd_{c}"] == 0, F.lit(0.0)).otherwise((F.col(c) - stats[f"_mu_{c}"]) / stats[f"_sd_{c}"])
         .alias(s) for c, s in zip(RFM, SCALED)])
 
 
@@ -61,9 +64,8 @@ def high_risk_cluster(scores: DataFrame) -> DataFrame:
 
 def label_customers(clustered: DataFrame, top: DataFrame) -> DataFrame:
     """is_high_risk = 1 for customers in the chosen cluster, else 0."""
-    chosen = top.select(F.col("Cluster").alias("_high"))
-    return clustered.crossJoin(F.broadcast(chosen)).withColumn(
-        "is_high_risk", (F.col("Cluster") == F.col("_high")).cast("int")).drop("_high")
+    chosen = top.select("Cluster").scalar()
+    return clustered.withColumn("is_high_risk", (F.col("Cluster") == chosen).cast("int"))
 
 
 def label_transactions(transactions: DataFrame, labels: DataFrame, key: str = "CustomerId") -> DataFrame:

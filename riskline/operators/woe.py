@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskline.functions.numeric import nan_to_null, woe as woe_expr
+from riskline.functions.scalar import scalar_row
 
 
 def woe_table(df: DataFrame, target: str, features: list[str]) -> DataFrame:
@@ -65,7 +66,6 @@ def monotonic_bins(df: DataFrame, column: str, target: str, max_bins: int = 20,
     is kept, else B = min_bins. Null and NaN form bin 0. All candidate cuts are
     evaluated in one pass over the per-value counts.
     """
-    spark = df.sparkSession
     labelled = df.where(F.col(target).isNotNull()).select(
         nan_to_null(F.col(column).cast("double")).alias("x"), F.col(target).alias("_y"))
     per_value = labelled.groupBy("x").agg(
@@ -75,15 +75,14 @@ def monotonic_bins(df: DataFrame, column: str, target: str, max_bins: int = 20,
     fractions = sorted({k / b for b in candidates for k in range(b + 1)})
     frac_index = {f: i for i, f in enumerate(fractions)}
     quant = per_value.where(F.col("x").isNotNull()).agg(
-        F.percentile("x", fractions, F.col("rows")).alias("q"))
-    cut_rows = [(b, [frac_index[k / b] for k in range(b + 1)]) for b in candidates]
-    cuts = spark.createDataFrame(cut_rows, "B int, idx array<int>")
-    edges = cuts.crossJoin(F.broadcast(quant)).select(
-        "B", F.array_distinct(F.transform("idx", lambda i: F.col("q")[i])).alias("edges"))
+        F.percentile("x", fractions, F.col("rows"))).scalar()
+    # One entry per candidate B: its merged edge list (a literal-sized array of 19 structs).
+    cuts = F.array(*[F.struct(F.lit(b).alias("B"), F.array_distinct(
+        F.array(*[quant[frac_index[k / b]] for k in range(b + 1)])).alias("edges")) for b in candidates])
     values = per_value.where(F.col("x").isNotNull())
     interior = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
-    binned = values.crossJoin(F.broadcast(edges)).select(
-        "B", "edges", "rows", "events", "non_events",
+    binned = values.select("x", "rows", "events", "non_events", F.explode(cuts).alias("_cut")).select(
+        "_cut.B", "_cut.edges", "rows", "events", "non_events",
         (F.size(F.filter(interior, lambda e: e < F.col("x"))) + 1).alias("bin"))
     per_bin = binned.groupBy("B", "bin").agg(
         F.first("edges").alias("edges"), F.sum("rows").alias("rows"),
@@ -97,7 +96,7 @@ def monotonic_bins(df: DataFrame, column: str, target: str, max_bins: int = 20,
         (F.coalesce(F.bool_and(F.col("d").isNull() | (F.col("d") < 0)), F.lit(True))).alias("down"))
     chosen = verdict.where(F.col("up") | F.col("down") | (F.col("B") == min_bins)).agg(F.max("B").alias("B"))
     kept = per_bin.join(F.broadcast(chosen), "B")
-    totals = labelled.agg(F.count_if(F.col("_y") == 1).alias("E"), F.count_if(F.col("_y") == 0).alias("N"))
+    totals = scalar_row(labelled.agg(F.count_if(F.col("_y") == 1).alias("E"), F.count_if(F.col("_y") == 0).alias("N")))
     numbered = kept.select(
         F.col("bin").cast("int"), F.try_element_at("edges", F.col("bin")).alias("lower"),
         F.coalesce(F.try_element_at("edges", F.col("bin") + 1), F.try_element_at("edges", F.col("bin")))
@@ -105,7 +104,7 @@ def monotonic_bins(df: DataFrame, column: str, target: str, max_bins: int = 20,
     missing = per_value.where(F.col("x").isNull()).select(
         F.lit(0).alias("bin"), F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
         "rows", "events", "non_events")
-    both = numbered.unionByName(missing).crossJoin(F.broadcast(totals))
+    both = numbered.unionByName(missing)
     return both.select("bin", "lower", "upper", F.col("rows").cast("bigint"), F.col("events").cast("bigint"),
                        F.col("non_events").cast("bigint"),
-                       woe_expr(F.col("events"), F.col("non_events"), F.col("E"), F.col("N")).alias("woe"))
+                       woe_expr(F.col("events"), F.col("non_events"), totals["E"], totals["N"]).alias("woe"))
