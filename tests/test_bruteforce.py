@@ -17,7 +17,7 @@ def _raw(spark, directory):
     return spark.read.parquet(os.path.join(directory, "transactions.parquet")).toPandas()
 
 
-def _woe_bins_reference(df: pd.DataFrame) -> pd.DataFrame:
+def _woe_bins_direct(df: pd.DataFrame) -> pd.DataFrame:
     d = df[df["FraudResult"].notna()]
     x = d["Amount"].where(~np.isnan(d["Amount"].astype(float)))
     y = d["FraudResult"]
@@ -52,7 +52,7 @@ def _woe_bins_reference(df: pd.DataFrame) -> pd.DataFrame:
 def test_woe_bins_match_direct_computation(spark, data_root, scale):
     directory = os.path.join(data_root, scale)
     got = preparation.woe_bins(spark, directory).toPandas().sort_values("bin").reset_index(drop=True)
-    want = _woe_bins_reference(_raw(spark, directory)).sort_values("bin").reset_index(drop=True)
+    want = _woe_bins_direct(_raw(spark, directory)).sort_values("bin").reset_index(drop=True)
     assert got["bin"].tolist() == want["bin"].tolist()
     for col in ["rows", "events", "non_events"]:
         assert got[col].tolist() == want[col].tolist()
