@@ -128,3 +128,17 @@ def test_time_parsing(spark, text, ok):
     from riskline.functions.time import parse_utc_time
     df = spark.createDataFrame([(text,)], "t string")
     assert (df.select(parse_utc_time(F.col("t")).alias("p")).first()["p"] is not None) == ok
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from riskline.plans import features as jobs
+    base = jobs.calendar_features(spark, small_dir).toPandas().sort_values(["TransactionId", "BatchId"])
+    rfm = jobs.customer_rfm(spark, small_dir).toPandas().sort_values("CustomerId")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = jobs.calendar_features(spark, small_dir).toPandas().sort_values(["TransactionId", "BatchId"])
+        rfm_other = jobs.customer_rfm(spark, small_dir).toPandas().sort_values("CustomerId")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert base.fillna(-1).values.tolist() == other.fillna(-1).values.tolist()
+    assert rfm.values.tolist() == rfm_other.values.tolist()
