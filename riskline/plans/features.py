@@ -38,6 +38,12 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions(spark, data_dir)
 
 
+LOAD_REPORT_SQL = f"""
+SELECT count(*) AS "rows", count(TransactionStartTime) AS time_values,
+       count(*) FILTER (WHERE TransactionStartTime IS NOT NULL AND ({PARSED_TIME_SQL}) IS NULL) AS unparsed_times
+FROM transactions
+"""
+
 LOAD_TRANSACTIONS_SQL = TYPED_TRANSACTIONS_CTE + """
 SELECT * REPLACE (timezone('UTC', TransactionStartTime) AS TransactionStartTime) FROM t
 """

@@ -117,6 +117,16 @@ def dummy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
                                    ["ProviderId", "ProductCategory", "ChannelId"])
 
 
+DUMMY_LEVELS_SQL = "WITH long AS (" + " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, \"{c}\" AS level FROM transactions WHERE \"{c}\" IS NOT NULL"
+    for c in ["ProviderId", "ProductCategory", "ChannelId"]) + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY level) - 1 AS slot FROM long)
+SELECT column_name, CAST(slot - 1 AS INTEGER) AS slot, level,
+       regexp_replace(column_name || '_' || level, '[^A-Za-z0-9_]', '_', 'g') AS feature_name
+FROM r WHERE slot >= 1
+"""
+
+
 def woe_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """WoE of every level of the categorical features against fraud."""
     return woe.woe_table(raw_transactions(spark, data_dir), TARGET, WOE_FEATURES)
