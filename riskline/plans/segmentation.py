@@ -121,7 +121,8 @@ def labelled_path(spark: SparkSession, data_dir: str) -> str:
 
 def label_high_risk_customers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Cluster customers, mark the top-risk cluster, write the 33-column labelled
-    transactions, and return one row per customer with its cluster and label."""
+    transactions (with the cluster scores and the label's class counts beside
+    them), and return one row per customer with its cluster and label."""
     tx = transactions(spark, data_dir)
     result = proxy_labels(tx)
     customers = result["customers"]
@@ -129,6 +130,7 @@ def label_high_risk_customers(spark: SparkSession, data_dir: str, out_path: str
     out_path = out_path or labelled_path(spark, data_dir)
     write_table(labelled, out_path)
     write_table(result["clusters"], out_path + "_clusters")
+    write_table(result["classes"], out_path + "_classes")
     return customers.select("CustomerId", "Recency", "Frequency", "Monetary", "Cluster", "is_high_risk")
 
 
