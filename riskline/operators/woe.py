@@ -76,10 +76,12 @@ def monotonic_bins(df: DataFrame, column: str, target: str, max_bins: int = 20,
     frac_index = {f: i for i, f in enumerate(fractions)}
     quant = per_value.where(F.col("x").isNotNull()).agg(
         F.percentile("x", fractions, F.col("rows"))).scalar()
-    # One entry per candidate B: its merged edge list (a literal-sized array of 19 structs).
+    # The quantile array is bound to a column once, then every candidate B reads
+    # its merged edge list from it (a literal-sized array of 19 structs).
+    values = per_value.where(F.col("x").isNotNull()).withColumn("_q", quant)
+    q = F.col("_q")
     cuts = F.array(*[F.struct(F.lit(b).alias("B"), F.array_distinct(
-        F.array(*[quant[frac_index[k / b]] for k in range(b + 1)])).alias("edges")) for b in candidates])
-    values = per_value.where(F.col("x").isNotNull())
+        F.array(*[q[frac_index[k / b]] for k in range(b + 1)])).alias("edges")) for b in candidates])
     interior = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
     binned = values.select("x", "rows", "events", "non_events", F.explode(cuts).alias("_cut")).select(
         "_cut.B", "_cut.edges", "rows", "events", "non_events",
