@@ -40,13 +40,18 @@ def batch_writer(*targets: tuple[str, callable]):
     return write
 
 
-def run_to_end(stream: DataFrame, writer, checkpoint: str, output_mode: str = "update") -> None:
-    """Process everything available now, then stop; resumes from ``checkpoint``."""
+def run_to_end(stream: DataFrame, writer, checkpoint: str, output_mode: str = "update"):
+    """Process everything available now, then stop; resumes from ``checkpoint``.
+
+    Returns the event-time watermark reached (ISO text), or None without one.
+    """
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(writer)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
+    progress = query.lastProgress or {}
+    return (progress.get("eventTime") or {}).get("watermark")
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

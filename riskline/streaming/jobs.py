@@ -71,12 +71,35 @@ def daily_volume_updates(stream: DataFrame, lateness: str = DAILY_LATENESS) -> D
 
 
 def run_daily_volume(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+    """Current per-day counts; days whose lateness bound has passed are also
+    appended, once each, to ``out + '_closed'``."""
     stream = file_stream(spark, source, RAW_TRANSACTION_SCHEMA)
-    run_to_end(daily_volume_updates(stream), batch_writer((out, lambda b: b)), checkpoint)
+    watermark = run_to_end(daily_volume_updates(stream), batch_writer((out, lambda b: b)), checkpoint)
     latest = current_table(spark, out, _DAILY_SCHEMA, ["window_start"])
+    if watermark:
+        emit_closed_days(spark, latest, out + "_closed", watermark)
     return latest.select(utc_date(F.col("window_start")).alias("transaction_date"), "transactions")
 
 
+def emit_closed_days(spark: SparkSession, latest: DataFrame, closed_path: str, watermark: str) -> None:
+    """Append the final count of every day that ended before the watermark and
+    has not been emitted yet (the watermark already includes the lateness bound)."""
+    from riskline.streaming.core import _is_dir
+    closed = latest.where(F.col("window_start") + F.expr("INTERVAL 1 DAY") <= F.lit(watermark).cast("timestamp"))
+    if _is_dir(spark, closed_path):
+        closed = closed.join(spark.read.schema(_DAILY_SCHEMA).parquet(closed_path).select("window_start"),
+                             "window_start", "left_anti")
+    closed.write.mode("append").parquet(closed_path)
+
+
+def closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the daily stream emitted as final, with their counts."""
+    source = table_path(data_dir, "transactions")
+    out, _ = _dirs(spark, "daily_volume", source)
+    return spark.read.schema(_DAILY_SCHEMA).parquet(out + "_closed").select(
+        utc_date(F.col("window_start")).alias("transaction_date"), "transactions")
+
+
 def daily_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per UTC day as they stream in, late rows included."""
     source = table_path(data_dir, "transactions")

@@ -84,3 +84,19 @@ def test_log_compaction_keeps_latest_rows(spark):
     spark.createDataFrame(updates[3], schema).write.parquet(f"{out}/batch_id=3")
     second = {r["k"]: r["v"] for r in current_table(spark, out, schema, ["k"], compact_after=1).collect()}
     assert second == {"a": 2, "b": 7, "c": 5}
+
+
+def test_daily_stream_emits_closed_days_once(spark, odd_dir):
+    from riskline.operators import profile
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(odd_dir, "transactions.parquet")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    jobs.run_daily_volume(spark, src, out, ckpt)
+    jobs.run_daily_volume(spark, src, out, ckpt)
+    closed = spark.read.parquet(out + "_closed").toPandas()
+    assert len(closed) > 0
+    assert closed["window_start"].is_unique
+    batch = profile.daily_volume(transactions(spark, odd_dir)).toPandas()
+    counts = dict(zip(pd.to_datetime(batch["transaction_date"]), batch["transactions"]))
+    for ws, n in zip(pd.to_datetime(closed["window_start"]), closed["transactions"]):
+        assert counts[ws.normalize().tz_localize(None) if ws.tzinfo else ws.normalize()] == n
