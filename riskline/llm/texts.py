@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskline.session import fresh_work_path
@@ -179,3 +180,8 @@ def row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between neighbouring offsets, zero for empty ranges."""
     total = np.concatenate([np.zeros(1, np.int64), np.cumsum(values, dtype=np.int64)])
     return total[first[1:]] - total[first[:-1]]
+
+
+def count_kind(spans: str, kind: str) -> Column:
+    """How many of the structs in the array ``spans`` are of one ``kind``."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
