@@ -20,10 +20,12 @@ from riskline.llm.texts import map_texts, read_table
 
 #: The split pattern of byte-level BPE vocabularies of this family.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: A space that another white-space character precedes and follows.
+INNER_SPACE = regex.compile(r"\s \s")
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
-#: Pre-tokens whose counts a worker remembers between slices.
-REMEMBERED = 400_000
+#: Strings whose counts a worker remembers between slices.
+REMEMBERED = 1_000_000
 _NONE = np.iinfo(np.int32).max
 
 
@@ -50,7 +52,9 @@ class Merges:
         self.keys, self.ranks = keys[order], order.astype(np.int32)
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         self.special = [t["content"] for t in content.get("added_tokens", [])]
+        #: Counts of strings, and of strings with a space before them.
         self.known: dict[str, int] = {}
+        self.spaced: dict[str, int] = {}
 
     def count(self, pretokens: list[str]) -> np.ndarray:
         """Symbols left of each non-empty pre-token after all merges."""
@@ -84,25 +88,43 @@ class Merges:
             alive, length = alive[going], length[going]
         return counts
 
+    def _learn(self, strings: set[str]) -> None:
+        """Remember the token counts of strings, each split into pre-tokens by itself."""
+        new = [s for s in strings if s not in self.known]
+        split = [PATTERN.findall(s) for s in new]
+        distinct = list(set().union(*split))
+        if distinct:
+            counts = dict(zip(distinct, self.count(distinct).tolist())).__getitem__
+            self.known.update((s, sum(map(counts, pieces))) for s, pieces in zip(new, split))
+
     def count_texts(self, texts: list[str]) -> list[int]:
-        """Tokens of each text; a special token's string in a text counts as that one token."""
-        totals, pieces = [], []
+        """Tokens of each text; a special token's string in a text counts as that one token.
+
+        A pre-token begins at every single space before a word, so texts are cut at spaces and
+        the pieces counted once. Texts with a space between other white space are taken whole.
+        """
+        totals, firsts, pieces = [], [], []
         for text in texts:
-            parts, special = [text], 0
+            parts = [text]
             for token in self.special:
                 if token in text:
                     parts = [piece for part in parts for piece in part.split(token)]
-            special = len(parts) - 1
-            pieces.append(PATTERN.findall(parts[0]) if not special else [p for x in parts for p in PATTERN.findall(x)])
-            totals.append(special)
-        wanted = set().union(*pieces)
-        if len(self.known) > REMEMBERED:
+            totals.append(len(parts) - 1)
+            if len(parts) > 1 or INNER_SPACE.search(text):
+                firsts.append(parts)
+                pieces.append([])
+            else:
+                first, *rest = text.split(" ")
+                firsts.append([first])
+                pieces.append(rest)
+        if len(self.known) + len(self.spaced) > REMEMBERED:
             self.known.clear()
-        new = [p for p in wanted if p not in self.known]
-        if new:
-            self.known.update(zip(new, self.count(new).tolist()))
-        known = self.known.__getitem__
-        return [n + sum(map(known, p)) for n, p in zip(totals, pieces)]
+            self.spaced.clear()
+        new = [p for p in set().union(*pieces) if p not in self.spaced]
+        self._learn({" " + p for p in new}.union(*firsts))
+        self.spaced.update((p, self.known.pop(" " + p)) for p in new)
+        spaced, known = self.spaced.__getitem__, self.known.__getitem__
+        return [n + sum(map(known, f)) + sum(map(spaced, p)) for n, f, p in zip(totals, firsts, pieces)]
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", limit: int = TOKEN_LIMIT,
