@@ -45,7 +45,7 @@ DISGUISED = re.compile(
     rf"|[A-Za-z{_ODD}]*(?:[A-Za-z][{_ODD}]+[A-Za-z]|([A-Za-z])\1\1)[A-Za-z{_ODD}]*"
     rf"|(?<![A-Za-z{_ODD}])[{_ODD}][A-Za-z]{{2}}[A-Za-z{_ODD}]*")
 #: Log probability of leaving a look-alike or a separator unread, and of reading a double letter as one.
-_DROPPED, _HALVED = log(0.02), log(0.05)
+_DROPPED, _HALVED = log(0.02), log(0.01)
 _LETTER = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0 for b in range(256)])
 _CODES = {chr(96 + i): i for i in range(1, 27)}
 
