@@ -7,7 +7,6 @@ carries; terms above a threshold are marked and removed together with it.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from bisect import bisect_left
 
@@ -69,7 +68,7 @@ def base_spans(text: str) -> list[tuple[int, str, int]]:
 
 
 def _nearby(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
-    """Words around each identifier that are not part of one, with the identifier and a digest of its surroundings."""
+    """Words around each identifier that are not part of one, with the identifier and a mark of its surroundings."""
     out, taken = [], []
     for a, _, b in spans:
         if taken and a <= taken[-1][1]:
@@ -84,9 +83,11 @@ def _nearby(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
             apart = before < 0 or taken[before][1] <= m.start()
             if apart and m.start() >= low and m.end() <= high:
                 words.append((m[0].translate(_LOWER), m.start(), m.end()))
-        around = hashlib.md5(" ".join(w for w, _, _ in words).encode()).hexdigest()
+        # the longest other word stands for the surroundings, so that an edited copy mostly counts as the same
+        longest = sorted({w for w, _, _ in words}, key=lambda w: (-len(w), w))[:2] + [""]
         entity = f"{kind}:{text[start:end]}"
-        out += [{"term": w, "entity": entity, "around": around, "start": a, "end": b} for w, a, b in words]
+        out += [{"term": w, "entity": entity, "around": longest[longest[0] == w], "start": a, "end": b}
+                for w, a, b in words]
     return out
 
 
@@ -171,7 +172,7 @@ def term_spans(docs: DataFrame, found: DataFrame, text: str = "text", **limits)
     near = found.where("size(nearby) > 0").dropDuplicates(["_k1", "_k2"]).select("_k1", "_k2", F.explode("nearby").alias("n"))
     near = near.select("_k1", "_k2", "n.*").join(terms, ["term", "entity"], "left_semi")
     span = F.struct(F.lit("term").alias("kind"), "start", "end")
-    return near.groupBy("_k1", "_k2").agg(F.array_sort(F.collect_set(span)).alias("terms"))
+    return stored(near.groupBy("_k1", "_k2").agg(F.array_sort(F.collect_set(span)).alias("terms")), "term_spans")
 
 
 def _with_terms(rows: DataFrame, spans: DataFrame | None) -> DataFrame:
