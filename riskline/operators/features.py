@@ -8,10 +8,10 @@ read as a scalar subquery.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskline.functions.time import calendar_columns, floor_days_between
+from riskline.functions.time import calendar_columns, floor_days_between, utc_date
 
 # Customer aggregate columns, in output order after the key.
 AGGREGATE_COLUMNS = [
@@ -99,6 +99,29 @@ def customer_risk_features(df: DataFrame, key: str = "CustomerId",
                       F.col("total_transaction_amount").alias("Monetary"))
 
 
+def merge_deliveries(df: DataFrame, batch_col: str = "BatchId") -> DataFrame:
+    """One row per record with ``deliveries``: rows equal in all columns but ``batch_col`` are one
+    record, which keeps the least batch. Nulls equal nulls and NaN equals NaN."""
+    record = [c for c in df.columns if c != batch_col]
+    merged = df.groupBy(*record).agg(F.min(batch_col).alias(batch_col), F.count("*").alias("deliveries"))
+    return merged.select(*df.columns, "deliveries")
+
+
+def activity_gaps(df: DataFrame, key: str = "CustomerId", time_col: str = "TransactionStartTime") -> DataFrame:
+    """Longest time between successive transactions per ``key``, in whole days; null below two distinct times.
+
+    A gap within one day has no whole day, so only each day's first and last time are
+    compared: a customer never brings more rows together than it has active days.
+    """
+    days = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).groupBy(key, utc_date(F.col(time_col)).alias("day")).agg(
+        F.min(time_col).alias("first"), F.max(time_col).alias("last"))
+    before = F.lag("last").over(Window.partitionBy(key).orderBy("day"))
+    within = F.when(F.col("first") < F.col("last"), F.lit(0))
+    gaps = days.withColumn("gap", F.greatest(floor_days_between(F.col("first"), before), within.cast("bigint")))
+    found = gaps.groupBy(key).agg(F.max("gap").alias("longest_gap_days"))
+    return df.where(F.col(key).isNotNull()).select(key).distinct().join(found, key, "left")
+
+
 def enrich_transactions(df: DataFrame, key: str = "CustomerId",
                         time_col: str = "TransactionStartTime") -> DataFrame:
     """Calendar features plus the row's customer aggregates (left join, row count kept).

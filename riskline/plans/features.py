@@ -163,3 +163,35 @@ def _fill_median_sql(cols: list[str], source: str) -> str:
 
 
 CLEAN_NON_FINITE_AMOUNTS_SQL = _fill_median_sql(["Amount", "Value", "PricingStrategy"], "transactions")
+
+
+def customer_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest gap between a customer's successive transactions, in whole days."""
+    return features.activity_gaps(transactions(spark, data_dir))
+
+
+CUSTOMER_ACTIVITY_GAPS_SQL = f"""
+WITH times AS (SELECT DISTINCT CustomerId, {PARSED_TIME_SQL} AS t FROM transactions WHERE CustomerId IS NOT NULL),
+gaps AS (SELECT CustomerId, t - lag(t) OVER (PARTITION BY CustomerId ORDER BY t) AS gap FROM times WHERE t IS NOT NULL)
+SELECT CustomerId, CAST(floor(epoch(max(gap)) / 86400) AS BIGINT) AS longest_gap_days
+FROM (SELECT DISTINCT CustomerId FROM times) LEFT JOIN gaps USING (CustomerId) GROUP BY CustomerId
+"""
+
+
+def deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction records without their re-deliveries, written out.
+
+    Beside the table stands a report of each TransactionId that still has several records.
+    """
+    path = work_path(spark, "tables", "deduplicated_transactions")
+    raw = raw_transactions(spark, data_dir)
+    write_table(features.merge_deliveries(raw), path)
+    clean = spark.read.parquet(path)
+    write_table(clean.groupBy("TransactionId").agg(F.count("*").alias("records")).where("records > 1"), path + "_ambiguous")
+    return clean
+
+
+DEDUPLICATE_TRANSACTIONS_SQL = """
+SELECT TransactionId, min(BatchId) AS BatchId, * EXCLUDE (TransactionId, BatchId), count(*) AS deliveries
+FROM transactions GROUP BY ALL
+"""

@@ -282,3 +282,14 @@ PREVIEW_ROWS_SQL = """
 SELECT * FROM transactions ORDER BY TransactionId ASC NULLS LAST, BatchId ASC NULLS LAST,
   TransactionStartTime ASC NULLS LAST LIMIT 5
 """
+
+
+def pricing_strategy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per pricing strategy, a category stored as a number."""
+    priced = raw_transactions(spark, data_dir).where("PricingStrategy IS NOT NULL")
+    return priced.groupBy("PricingStrategy").agg(F.count("*").alias("transactions"))
+
+
+PRICING_STRATEGY_COUNTS_SQL = """
+SELECT PricingStrategy, count(*) AS transactions FROM transactions WHERE PricingStrategy IS NOT NULL GROUP BY 1
+"""

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Write ``df`` to ``path``, replacing earlier output; a rerun rewrites it whole.
 
-    CSV output carries a header and no index column.
+    CSV output carries a header and no index column, and keeps spaces around text.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     else:
         writer.format(fmt).save(path)
     return path

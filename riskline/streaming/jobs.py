@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,30 +61,32 @@ _DAILY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                               T.StructField("transactions", T.LongType())])
 
 
-def daily_volume_updates(stream: DataFrame, lateness: str = DAILY_LATENESS) -> DataFrame:
-    """Per-UTC-day counts with a watermark: a day's state is dropped once the
-    watermark passes its end plus ``lateness``."""
-    typed = load_transactions(stream).where(F.col("TransactionStartTime").isNotNull())
-    return (typed.withWatermark("TransactionStartTime", lateness)
-            .groupBy(F.window("TransactionStartTime", "1 day"))
-            .agg(F.count(F.lit(1)).alias("transactions"))
-            .select(F.col("window.start").alias("window_start"), "transactions"))
+def daily_counts(batch: DataFrame) -> DataFrame:
+    """Transactions per UTC day of one micro-batch."""
+    typed = load_transactions(batch).where(F.col("TransactionStartTime").isNotNull())
+    day = F.window("TransactionStartTime", "1 day")["start"].alias("window_start")
+    return typed.groupBy(day).agg(F.count("*").alias("transactions"))
+
 
+def run_daily_volume(spark: SparkSession, source: str, out: str, checkpoint: str,
+                     lateness: str = DAILY_LATENESS) -> DataFrame:
+    """Current per-day counts, whatever order the rows arrive in.
 
-def run_daily_volume(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    """Current per-day counts; days whose lateness bound has passed are also
-    appended, once each, to ``out + '_closed'``."""
+    Each micro-batch writes its own counts, which are added up on reading. Days that ended
+    ``lateness`` before the latest one are also appended, once each, to ``out + '_closed'``.
+    """
     stream = file_stream(spark, source, RAW_TRANSACTION_SCHEMA)
-    watermark = run_to_end(daily_volume_updates(stream), batch_writer((out, lambda b: b)), checkpoint)
-    latest = current_table(spark, out, _DAILY_SCHEMA, ["window_start"])
-    if watermark:
-        emit_closed_days(spark, latest, out + "_closed", watermark)
+    run_to_end(stream, batch_writer((out, daily_counts)), checkpoint, output_mode="append")
+    latest = read_log(spark, out, _DAILY_SCHEMA).groupBy("window_start").agg(
+        F.sum("transactions").cast("bigint").alias("transactions"))
+    last = latest.agg((F.max("window_start") - F.expr(f"INTERVAL {lateness}")).cast("string")).first()[0]
+    if last:
+        emit_closed_days(spark, latest, out + "_closed", last)
     return latest.select(utc_date(F.col("window_start")).alias("transaction_date"), "transactions")
 
 
 def emit_closed_days(spark: SparkSession, latest: DataFrame, closed_path: str, watermark: str) -> None:
-    """Append the final count of every day that ended before the watermark and
-    has not been emitted yet (the watermark already includes the lateness bound)."""
+    """Append the count of every day that ended before ``watermark`` and has not been emitted yet."""
     from riskline.streaming.core import _is_dir
     closed = latest.where(F.col("window_start") + F.expr("INTERVAL 1 DAY") <= F.lit(watermark).cast("timestamp"))
     if _is_dir(spark, closed_path):
@@ -115,22 +118,22 @@ _REQ_COUNT_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampType())
                                   T.StructField("valid", T.LongType())])
 
 
-def request_count_updates(stream: DataFrame) -> DataFrame:
-    """Deliveries and valid rows per (receipt hour, request id); hours close one
-    hour after the latest receipt time seen."""
-    checked = validate_requests(stream)
-    return (checked.withWatermark("received_at", "1 hour")
-            .groupBy(F.window("received_at", "1 hour"), "request_id")
-            .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if("valid").alias("valid"))
-            .select(F.col("window.start").alias("hour_start"), "request_id", "deliveries", "valid"))
+def request_counts(batch: DataFrame) -> DataFrame:
+    """Deliveries and valid rows per (receipt hour, request id) of one micro-batch."""
+    hour = F.window("received_at", "1 hour")["start"].alias("hour_start")
+    return validate_requests(batch).groupBy(hour, "request_id").agg(
+        F.count("*").alias("deliveries"), F.count_if("valid").alias("valid"))
 
 
 def run_request_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+    """Counts per receipt hour, whatever order the rows arrive in: each micro-batch
+    writes its own counts, which are added up on reading."""
     stream = file_stream(spark, source, SCORE_REQUEST_SCHEMA)
-    run_to_end(request_count_updates(stream), batch_writer((out, lambda b: b)), checkpoint)
-    latest = current_table(spark, out, _REQ_COUNT_SCHEMA, ["hour_start", "request_id"])
-    return latest.groupBy("hour_start").agg(
-        F.sum("deliveries").cast("bigint").alias("deliveries"), F.count(F.lit(1)).alias("distinct_requests"),
+    run_to_end(stream, batch_writer((out, request_counts)), checkpoint, output_mode="append")
+    per_request = read_log(spark, out, _REQ_COUNT_SCHEMA).groupBy("hour_start", "request_id").agg(
+        F.sum("deliveries").alias("deliveries"), F.sum("valid").alias("valid"))
+    return per_request.groupBy("hour_start").agg(
+        F.sum("deliveries").cast("bigint").alias("deliveries"), F.count("*").alias("distinct_requests"),
         F.sum("valid").cast("bigint").alias("valid"))
 
 
@@ -147,10 +150,6 @@ _FIRST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("sent_at", T.TimestampType()), T.StructField("customer_id", T.StringType()),
     T.StructField("payload", T.StringType()), T.StructField("deliveries", T.LongType())])
-_DEDUPE_LOG_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType())] + _FIRST_SCHEMA.fields)
-
-# Re-deliveries arrive within an hour of the first; state is kept a little longer.
-REDELIVERY_WATERMARK = "2 hours"
 
 
 def _delivery_order():
@@ -162,25 +161,34 @@ def _delivery_row():
     return F.struct("received_at", "sent_at", "customer_id", "payload")
 
 
-def dedupe_updates(stream: DataFrame) -> DataFrame:
-    """Per (receipt hour, request id): the earliest delivery and the delivery count.
-
-    A built-in streaming aggregation; each hour's state is dropped once the
-    watermark passes it. A request whose copies straddle an hour boundary has
-    one row per hour, merged when the result is read.
-    """
-    return (stream.withWatermark("received_at", REDELIVERY_WATERMARK)
-            .groupBy(F.window("received_at", "1 hour"), "request_id")
-            .agg(F.min_by(_delivery_row(), _delivery_order()).alias("first"),
-                 F.count(F.lit(1)).alias("deliveries"))
-            .select(F.col("window.start").alias("window_start"), "request_id", "first.*", "deliveries"))
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """Per request id of one micro-batch: its earliest delivery and the delivery count."""
+    return (batch.groupBy("request_id").agg(F.min_by(_delivery_row(), _delivery_order()).alias("first"),
+                                            F.count("*").alias("deliveries"))
+            .select("request_id", "first.*", "deliveries"))
 
 
 def run_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+    """One row per request: its earliest delivery and all deliveries, whatever order they arrive in.
+
+    Each micro-batch writes its own first deliveries, which are merged on reading.
+    Requests that no earlier batch held are also appended, once each, to ``out + '_new'``.
+    """
+    def unseen(batch: DataFrame) -> DataFrame:
+        # the batch's own folder is written before, so a repeated attempt finds the same earlier ones
+        log = read_log(spark, out, _FIRST_SCHEMA)
+        earlier = log.groupBy("request_id").agg(F.min("batch_id").alias("since"))
+        mine = first_deliveries(batch).alias("b").join(earlier.alias("e"), F.col("b.request_id").eqNullSafe(F.col("e.request_id")))
+        return mine.select("b.*", "since")
+
     stream = file_stream(spark, source, SCORE_REQUEST_SCHEMA)
-    run_to_end(dedupe_updates(stream), batch_writer((out, lambda b: b)), checkpoint)
-    per_hour = current_table(spark, out, _DEDUPE_LOG_SCHEMA, ["window_start", "request_id"])
-    merged = per_hour.groupBy("request_id").agg(
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch_writer((out, first_deliveries))(batch, batch_id)
+        batch_writer((out + "_new", lambda b: unseen(b).where(F.col("since") == batch_id).drop("since")))(batch, batch_id)
+
+    run_to_end(stream, write, checkpoint, output_mode="append")
+    merged = read_log(spark, out, _FIRST_SCHEMA).groupBy("request_id").agg(
         F.min_by(_delivery_row(), _delivery_order()).alias("first"),
         F.sum("deliveries").cast("bigint").alias("deliveries"))
     return merged.select("request_id", "first.*", "deliveries")

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from riskline.sources.sinks import write_table
 from riskline.sources.tables import read_raw_transactions, unparsed_time_report
 
 
@@ -24,13 +25,13 @@ def test_schema_mismatch_is_reported(spark):
 
 def test_csv_round_trip_with_declared_schema(spark, small_dir):
     raw = read_raw_transactions(spark, os.path.join(small_dir, "transactions.parquet"))
-    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "csv")
-    raw.write.option("header", True).csv(path)
+    path = write_table(raw, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "csv"), fmt="csv")
     back = read_raw_transactions(spark, path, fmt="csv")
     assert back.schema == raw.schema
-    assert back.count() == raw.count()
-    assert sorted(back.select("TransactionId").toPandas()["TransactionId"].dropna()) == sorted(
-        raw.select("TransactionId").toPandas()["TransactionId"].dropna())
+    # CSV has no way to tell an empty text from a missing one
+    text = [c for c, kind in raw.dtypes if kind == "string"]
+    raw = raw.replace("", None, subset=text)
+    assert back.exceptAll(raw).count() == raw.exceptAll(back).count() == 0
 
 
 def test_unparsed_time_report(spark, odd_dir):

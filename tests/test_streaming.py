@@ -6,8 +6,9 @@ import os
 import tempfile
 
 import pandas as pd
+import pyarrow.parquet as pq
 
-from compare import rows_of
+from compare import assert_same, rows_of
 from riskline.operators import features
 from riskline.plans.common import transactions
 from riskline.sources.tables import load_transactions
@@ -100,3 +101,42 @@ def test_daily_stream_emits_closed_days_once(spark, odd_dir):
     counts = dict(zip(pd.to_datetime(batch["transaction_date"]), batch["transactions"]))
     for ws, n in zip(pd.to_datetime(closed["window_start"]), closed["transactions"]):
         assert counts[ws.normalize().tz_localize(None) if ws.tzinfo else ws.normalize()] == n
+
+
+def _reversed_parts(src: str, folder: str, parts: int = 4) -> list[str]:
+    """The table as files whose modification times run against the order of its rows."""
+    raw = pq.read_table(src)
+    size, paths = len(raw) // parts + 1, []
+    for i in range(parts):
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(raw.slice(i * size, size), path)
+        os.utime(path, (1_700_000_000 - 1000 * i,) * 2)
+        paths.append(path)
+    return paths
+
+
+def test_streams_lose_nothing_when_files_arrive_out_of_order(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    cases = {"transactions": [(jobs.run_daily_volume, jobs.DAILY_VOLUME_STREAM_SQL)],
+             "score_requests": [(jobs.run_request_counts, jobs.REQUEST_COUNTS_STREAM_SQL),
+                                (jobs.run_dedupe, jobs.DEDUPE_SCORE_REQUESTS_SQL)]}
+    for table, runs in cases.items():
+        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        staged, source = os.path.join(scratch, "staged"), os.path.join(scratch, "source")
+        os.makedirs(staged)
+        os.makedirs(source)
+        files = _reversed_parts(os.path.join(small, f"{table}.parquet"), staged)
+        for path in files[2:]:
+            os.rename(path, os.path.join(source, os.path.basename(path)))
+        for run, _ in runs:
+            run(spark, source, os.path.join(scratch, run.__name__), os.path.join(scratch, run.__name__ + "-at"))
+        for path in files[:2]:
+            os.utime(path)
+            os.rename(path, os.path.join(source, os.path.basename(path)))
+        for run, sql in runs:
+            out = os.path.join(scratch, run.__name__)
+            assert_same(run(spark, source, out, out + "-at"), sql, small)
+            if run is jobs.run_dedupe:
+                emitted = spark.read.parquet(out + "_new")
+                assert emitted.count() == emitted.select("request_id").distinct().count() == spark.read.parquet(
+                    os.path.join(small, "score_requests.parquet")).select("request_id").distinct().count()
