@@ -127,8 +127,8 @@ def enrich_transactions(df: DataFrame, key: str = "CustomerId",
     """Calendar features plus the row's customer aggregates (left join, row count kept).
 
     Rows with a null customer get null aggregates. The join is an equi-join on
-    the customer key; adaptive execution picks broadcast or sort-merge and
-    splits a skewed customer partition.
+    the customer key; adaptive execution picks broadcast or sort-merge. In a
+    sort-merge join all rows of one customer meet in one task.
     """
     aggs = customer_aggregates(df, key)
     return calendar_features(df, time_col).join(aggs, on=key, how="left").select(
