@@ -122,14 +122,15 @@ def activity_gaps(df: DataFrame, key: str = "CustomerId", time_col: str = "Trans
     return df.where(F.col(key).isNotNull()).select(key).distinct().join(found, key, "left")
 
 
-def enrich_transactions(df: DataFrame, key: str = "CustomerId",
-                        time_col: str = "TransactionStartTime") -> DataFrame:
-    """Calendar features plus the row's customer aggregates (left join, row count kept).
-
-    Rows with a null customer get null aggregates. The join is an equi-join on
-    the customer key; adaptive execution picks broadcast or sort-merge. In a
-    sort-merge join all rows of one customer meet in one task.
+def enrich_transactions(df: DataFrame, key: str = "CustomerId", time_col: str = "TransactionStartTime",
+                        customers: DataFrame | None = None) -> DataFrame:
+    """Calendar features plus the columns of the row's customer (left join, row count kept).
+
+    ``customers`` has one row per customer; by default it is ``customer_aggregates`` of ``df``.
+    Pass a table read from storage where one customer may hold many rows: Spark splits a
+    frequent key only when the other side is not an aggregate of the same stage. Rows with a
+    null customer get nulls.
     """
-    aggs = customer_aggregates(df, key)
-    return calendar_features(df, time_col).join(aggs, on=key, how="left").select(
-        *df.columns, *CALENDAR_COLUMNS, *AGGREGATE_COLUMNS)
+    customers = customer_aggregates(df, key) if customers is None else customers
+    return calendar_features(df, time_col).join(customers, on=key, how="left").select(
+        *df.columns, *CALENDAR_COLUMNS, *[c for c in customers.columns if c != key])

@@ -46,7 +46,8 @@ def woe_encode(df: DataFrame, table: DataFrame, features: list[str], suffix: str
     """Replace each feature by the WoE of its level; unseen levels get 0.
 
     One left equi-join per feature against its level table (null-safe, so the
-    null level matches); adaptive execution broadcasts the small level tables.
+    null level matches). With a ``table`` read from storage Spark knows that the levels are few
+    and broadcasts them, so the rows of ``df`` are not shuffled.
     """
     out = df
     for c in features:

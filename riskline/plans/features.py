@@ -15,7 +15,7 @@ from riskline.plans.common import (
     transactions,
 )
 from riskline.session import work_path
-from riskline.sources.sinks import write_table
+from riskline.sources.sinks import stored, write_table
 from riskline.sources.tables import unparsed_time_report
 
 
@@ -120,7 +120,9 @@ def process_transactions(spark: SparkSession, data_dir: str, out_path: str | Non
     """Raw transactions to the 32-column processed table, written (replacing earlier
     output) and read back."""
     out_path = out_path or work_path(spark, "processed", _slug(data_dir))
-    processed = features.enrich_transactions(transactions(spark, data_dir))
+    tx = transactions(spark, data_dir)
+    customers = stored(features.customer_aggregates(tx), "customers")
+    processed = features.enrich_transactions(tx, customers=customers)
     write_table(processed, out_path)
     return spark.read.parquet(out_path)
 

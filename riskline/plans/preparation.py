@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskline.operators import preprocess, woe
 from riskline.plans.common import raw_transactions, transactions
+from riskline.sources.sinks import stored
 
 WOE_FEATURES = ["ProductCategory", "ChannelId", "ProviderId", "PricingStrategy"]
 TARGET = "FraudResult"
@@ -162,7 +163,7 @@ SELECT feature, sum(CASE WHEN woe <> 0 THEN (pe - pn) * woe ELSE 0.0 END) AS inf
 def woe_encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's categorical values replaced by their WoE."""
     raw = raw_transactions(spark, data_dir)
-    table = woe.woe_table(raw, TARGET, WOE_FEATURES)
+    table = stored(woe.woe_table(raw, TARGET, WOE_FEATURES), "woe_levels")
     encoded = woe.woe_encode(raw.select("TransactionId", "BatchId", *WOE_FEATURES), table, WOE_FEATURES)
     return encoded.select("TransactionId", "BatchId", *[f"{c}_woe" for c in WOE_FEATURES])
 

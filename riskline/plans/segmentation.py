@@ -9,7 +9,7 @@ from riskline.models.clustering import assign_clusters, best_of_kmeans
 from riskline.operators import features, segments
 from riskline.plans.common import CUSTOMER_CTES, TYPED_TRANSACTIONS_CTE, transactions
 from riskline.session import work_path
-from riskline.sources.sinks import write_table
+from riskline.sources.sinks import stored, write_table
 from riskline.sources.tables import input_fingerprint, table_path, table_written
 
 
@@ -126,7 +126,8 @@ def label_high_risk_customers(spark: SparkSession, data_dir: str, out_path: str
     tx = transactions(spark, data_dir)
     result = proxy_labels(tx)
     customers = result["customers"]
-    labelled = segments.label_transactions(features.enrich_transactions(tx), customers)
+    table = features.customer_aggregates(tx).join(customers.select("CustomerId", "is_high_risk"), "CustomerId", "left")
+    labelled = features.enrich_transactions(tx, customers=stored(table, "customers"))
     out_path = out_path or labelled_path(spark, data_dir)
     write_table(labelled, out_path)
     write_table(result["clusters"], out_path + "_clusters")
