@@ -122,9 +122,12 @@ class Merges:
             self.spaced.clear()
         new = [p for p in set().union(*pieces) if p not in self.spaced]
         self._learn({" " + p for p in new}.union(*firsts))
-        self.spaced.update((p, self.known.pop(" " + p)) for p in new)
+        self.spaced.update((p, self.known[" " + p]) for p in new)
         spaced, known = self.spaced.__getitem__, self.known.__getitem__
-        return [n + sum(map(known, f)) + sum(map(spaced, p)) for n, f, p in zip(totals, firsts, pieces)]
+        counts = [n + sum(map(known, f)) + sum(map(spaced, p)) for n, f, p in zip(totals, firsts, pieces)]
+        for p in new:  # kept in ``spaced``; a whole part may be the same string, so only now
+            del self.known[" " + p]
+        return counts
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", limit: int = TOKEN_LIMIT,

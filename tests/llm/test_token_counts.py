@@ -2,7 +2,7 @@ import os
 
 from samples import SCHEMA, by_id, documents, odd_texts
 
-from riskline.llm.token_counts import VOCABULARY, count_tokens
+from riskline.llm.token_counts import VOCABULARY, Merges, count_tokens
 
 EXTRA = ["aaaaaaaaaaaaaaa bbbbbbb !!!!!!! ........", "we'll I'm they've it's 'tis", "x<|endoftext|>y  <|endoftext|>",
          "tab\t\ttab  \n\n  end   ", "a\x1cb\x1fc\x85d\u2003e\u00a0f\u200bg\ufeffh", "٣٤٥ Ⅷ ½ ²", "👩‍👩‍👧 naïve e\u0301",
@@ -22,6 +22,17 @@ def test_counts_equal_the_library(spark):
             want, len((text or "").encode()), want > 100), repr(text)[:80]
 
 
+def test_parts_beside_a_special_token_that_equal_spaced_pieces():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    library = Tokenizer.from_file(path)
+    for texts in (["x<|endoftext|> ", "a final space "], ["<|endoftext|> foo", "a foo"]):
+        merges = Merges(path)
+        for _ in range(2):
+            assert merges.count_texts(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     assert count_tokens(spark.createDataFrame([], SCHEMA), path).count() == 0
