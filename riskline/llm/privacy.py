@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm.secret_scan import SPANS, joined, span_array
-from riskline.llm.texts import ALNUM, Words, count_kind, map_texts, read_table, stored
+from riskline.llm.texts import (
+    ALNUM,
+    BYTE_VALUES,
+    Words,
+    count_kind,
+    map_texts,
+    range_hashes,
+    read_table,
+    stored,
+)
 
 KINDS = ("email", "ip", "card", "phone", "term")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -29,11 +38,16 @@ _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]{4,}")
 _LOWER = {i: i + 32 for i in range(65, 91)}
 #: Characters on each side of an identifier whose words count as near it.
 NEAR = 60
-#: Different surroundings in which a term must stand near an identifier before it counts.
+#: Different texts in which a term must stand near an identifier before it counts.
 MIN_CONTEXTS = 5
 #: Share of an identifier's information that a term may carry.
 MAX_DISCLOSURE = 0.9
 _BUCKETS = 1 << 22
+#: Numbers in a text's sketch, and the least hashes that each is made of.
+_BANDS, _ROWS = 8, 3
+_MIXES = np.random.default_rng(11).integers(1, 2**63, (_BANDS, _ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Parts in which the sketches around one term are compared first.
+_PARTS = 1000
 
 
 def _emails(text: str) -> list[tuple[int, str, int]]:
@@ -68,7 +82,7 @@ def base_spans(text: str) -> list[tuple[int, str, int]]:
 
 
 def _nearby(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
-    """Words around each identifier that are not part of one, with the identifier and a mark of its surroundings."""
+    """Words around each identifier that are not part of one, with the identifier."""
     out, taken = [], []
     for a, _, b in spans:
         if taken and a <= taken[-1][1]:
@@ -83,32 +97,56 @@ def _nearby(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
             apart = before < 0 or taken[before][1] <= m.start()
             if apart and m.start() >= low and m.end() <= high:
                 words.append((m[0].translate(_LOWER), m.start(), m.end()))
-        # the longest other word stands for the surroundings, so that an edited copy mostly counts as the same
-        longest = sorted({w for w, _, _ in words}, key=lambda w: (-len(w), w))[:2] + [""]
         entity = f"{kind}:{text[start:end]}"
-        out += [{"term": w, "entity": entity, "around": longest[longest[0] == w], "start": a, "end": b}
-                for w, a, b in words]
+        out += [{"term": w, "entity": entity, "start": a, "end": b} for w, a, b in words]
     return out
 
 
+def _sketches(texts: list[str]) -> np.ndarray:
+    """A row of numbers for each text, none without a word: edited copies share some, different texts hardly any.
+
+    Each number joins the least hashes of the text's three-word passages under a few mixes.
+    """
+    words = Words(pa.array(texts, pa.string()), ALNUM)
+    last = np.minimum(np.arange(len(words)) + 2, np.repeat(words.first[1:], words.count) - 1)
+    passages = range_hashes(BYTE_VALUES[words.buffer], words.start, words.end[last])
+    out = np.zeros((len(texts), _BANDS), np.uint64)
+    for band, mixes in enumerate(_MIXES if texts else []):
+        for mix in mixes:
+            out[:, band] = (out[:, band] + np.minimum.reduceat(passages * mix, words.first[:-1])) * mix
+    return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _apart(sketches: Column, enough: int) -> Column:
+    """Sketches that share no number with one another, up to ``enough`` of them."""
+    return F.aggregate(F.array_sort(sketches), F.expr("cast(array() as array<array<int>>)"), lambda kept, new: F.when(
+        (F.size(kept) >= enough) | F.exists(kept, lambda old: F.arrays_overlap(old, new)), kept).otherwise(
+        F.concat(kept, F.array(new))))
+
+
 def _key(text: str) -> list[Column]:
     """Two hashes that stand for a text: equal texts have equal spans."""
     return [F.xxhash64(F.col(text)).alias("_k1"), F.xxhash64(F.lit("text"), F.col(text)).alias("_k2")]
 
 
 def find_identifiers(docs: DataFrame, text: str = "text", drop_text: bool = False) -> DataFrame:
-    """``docs`` with ``personal``, the spans of direct identifiers, and ``nearby``, the words around them."""
-    near = "array<struct<term:string,entity:string,around:string,start:bigint,end:bigint>>"
-    kind = pa.list_(pa.struct([("term", pa.string()), ("entity", pa.string()), ("around", pa.string()),
-                               ("start", pa.int64()), ("end", pa.int64())]))
+    """``docs`` with ``personal``, the spans of direct identifiers, ``nearby``, the words around them, and ``sketch``.
+
+    The sketch tells texts with an identifier apart; it is empty for the others.
+    """
+    near = "array<struct<term:string,entity:string,start:bigint,end:bigint>>"
+    kind = pa.list_(pa.struct([("term", pa.string()), ("entity", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def compute(_: pa.RecordBatch, texts: pa.Array) -> dict:
         bodies = texts.to_pylist()
         spans = [base_spans(b) for b in bodies]
+        sketches = _sketches([b for b, s in zip(bodies, spans) if s])
+        first = np.cumsum([0] + [_BANDS * bool(s) for s in spans])
         return {"personal": span_array(spans),
+                "sketch": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(sketches.ravel())),
                 "nearby": pa.array([_nearby(b, s) if s else [] for b, s in zip(bodies, spans)], kind)}
 
-    return map_texts(docs, f"personal {SPANS}, nearby {near}", compute, text, drop_text)
+    return map_texts(docs, f"personal {SPANS}, nearby {near}, sketch array<int>", compute, text, drop_text)
 
 
 def _buckets(words: Words) -> np.ndarray:
@@ -146,13 +184,16 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, text: str = "text", min_
     ``found`` is the result of ``find_identifiers`` over ``docs``. With P(e) the share of nearby
     words that stand near identifier e, and P(e|t) the share of all occurrences of t that do, the
     disclosure is the part of e's information, -log P(e), that t leaves known: 1 where t stands
-    near e only, 0 where it says nothing. A term counts from ``min_contexts`` different surroundings
-    of e on, so copies of one passage prove nothing.
+    near e only, 0 where it says nothing. A term counts from ``min_contexts`` different texts
+    on in which it stands near e; copies of one text, edited ones too, prove nothing.
     """
-    near = found.select(F.explode("nearby").alias("n")).select("n.*")
-    pairs = near.groupBy("term", "entity", "around").count().groupBy("term", "entity").agg(
-        F.sum("count").alias("together"), F.count("*").alias("contexts"))
-    pairs = stored(pairs.where(F.col("contexts") >= min_contexts), "term_pairs")
+    near = found.select("sketch", F.explode("nearby").alias("n")).select("sketch", "n.*")
+    part = F.pmod(F.xxhash64("sketch"), F.lit(_PARTS)).alias("part")
+    parts = near.groupBy("term", "entity", part).agg(F.count("*").alias("count"), F.collect_set("sketch").alias("sketches"))
+    pairs = parts.select("term", "entity", "count", _apart(F.col("sketches"), min_contexts).alias("sketches")).groupBy(
+        "term", "entity").agg(F.sum("count").alias("together"), F.flatten(F.collect_list("sketches")).alias("sketches"))
+    pairs = pairs.where(F.size("sketches") >= min_contexts).where(F.size(_apart(F.col("sketches"), min_contexts)) >= min_contexts)
+    pairs = stored(pairs.select("term", "entity", "together"), "term_pairs")
     if pairs.isEmpty():
         return None
     entities = near.groupBy("entity").agg(F.count("*").alias("near_entity"))

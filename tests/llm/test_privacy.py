@@ -1,5 +1,6 @@
 """All personal data here is made up for the tests."""
 
+import random
 import re
 
 from samples import SCHEMA, by_id, documents, odd_texts
@@ -63,6 +64,24 @@ def test_copies_of_one_passage_prove_nothing(spark):
     assert not any(r.terms for r in got.collect())
 
 
+def prose(rng, size=60):
+    return [rng.choice("kalo mire nusa revo tila vano delu pori sema".split()) + str(rng.randrange(50)) for _ in range(size)]
+
+
+def test_a_fixed_signature_reveals_its_owner_but_not_in_edited_copies(spark):
+    rng = random.Random(3)
+    letters = [" ".join(prose(rng)) + " Jane Quillfeather, Correspondence Office jo@example.com" for _ in range(12)]
+    passage, copies = prose(rng), []
+    for i in range(40):
+        edited = list(passage)
+        edited[rng.randrange(60)] = f"edit{i}"
+        copies.append(" ".join(edited) + " John Inkhorn, Reception al@example.com")
+    got = by_id(find_personal_data(documents(spark, letters + copies)))
+    named = [{t[s.start:s.end] for s in got[i].terms} for i, t in enumerate(letters + copies)]
+    assert all("Quillfeather" in n for n in named[:12])
+    assert not any(named[12:])
+
+
 def test_sanitised_texts(spark):
     texts = revealing()
     docs = documents(spark, texts).selectExpr("*", "1 AS terms", "2 AS _k3")
