@@ -2,7 +2,7 @@
 
 A term near an identifier can reveal it even after the identifier is gone. Counts over
 the whole corpus estimate how much of an identifier's information a nearby term
-carries; terms above a threshold are marked and removed together with it.
+carries; terms above a threshold are marked and removed wherever they stand.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from riskline.llm.texts import (
     range_hashes,
     read_table,
     stored,
+    utf8_buffer,
 )
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -81,24 +83,34 @@ def base_spans(text: str) -> list[tuple[int, str, int]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-def _nearby(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
-    """Words around each identifier that are not part of one, with the identifier."""
-    out, taken = [], []
+def _merged(spans: list[tuple[int, str, int]]) -> list[list[int]]:
+    """Start and end of each stretch of text that the sorted spans cover."""
+    taken: list[list[int]] = []
     for a, _, b in spans:
         if taken and a <= taken[-1][1]:
             taken[-1][1] = max(b, taken[-1][1])
         else:
             taken.append([a, b])
+    return taken
+
+
+def _is_free(taken: list[list[int]], start: int, end: int) -> bool:
+    """Whether no stretch of ``taken`` touches the characters from ``start`` to ``end``."""
+    before = bisect_left(taken, [end]) - 1
+    return before < 0 or taken[before][1] <= start
+
+
+def _nearby(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
+    """Words around each identifier that are not part of one, with the identifier."""
+    out, taken = [], _merged(spans)
     for start, kind, end in spans:
         low, high = max(0, start - NEAR), min(len(text), end + NEAR)
         words = []
         for m in _TERM.finditer(text, max(0, low - 1), min(len(text), high + 1)):
-            before = bisect_left(taken, [m.end()]) - 1
-            apart = before < 0 or taken[before][1] <= m.start()
-            if apart and m.start() >= low and m.end() <= high:
-                words.append((m[0].translate(_LOWER), m.start(), m.end()))
+            if m.start() >= low and m.end() <= high and _is_free(taken, m.start(), m.end()):
+                words.append(m[0].translate(_LOWER))
         entity = f"{kind}:{text[start:end]}"
-        out += [{"term": w, "entity": entity, "start": a, "end": b} for w, a, b in words]
+        out += [{"term": w, "entity": entity} for w in words]
     return out
 
 
@@ -134,8 +146,8 @@ def find_identifiers(docs: DataFrame, text: str = "text", drop_text: bool = Fals
 
     The sketch tells texts with an identifier apart; it is empty for the others.
     """
-    near = "array<struct<term:string,entity:string,start:bigint,end:bigint>>"
-    kind = pa.list_(pa.struct([("term", pa.string()), ("entity", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    near = "array<struct<term:string,entity:string>>"
+    kind = pa.list_(pa.struct([("term", pa.string()), ("entity", pa.string())]))
 
     def compute(_: pa.RecordBatch, texts: pa.Array) -> dict:
         bodies = texts.to_pylist()
@@ -153,21 +165,27 @@ def _buckets(words: Words) -> np.ndarray:
     return (words.hashes() % np.uint64(_BUCKETS)).astype(np.int64)
 
 
-def _occurrences(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
-    """``term`` and ``total``: how often each of ``terms`` stands in all texts.
-
-    Executors get one bit for each of a fixed number of hash buckets that hold a term, so
-    what is sent does not grow; the join leaves the terms alone.
-    """
+def _wanted(terms: DataFrame) -> Broadcast:
+    """One bit for each of a fixed number of hash buckets, set where it holds a term: what is sent does not grow."""
     hashed = map_texts(terms, "bucket long", lambda _, t: {"bucket": _buckets(Words(t, ALNUM))}, "term")
     used = np.zeros(_BUCKETS, bool)
     used[[r[0] for r in hashed.select("bucket").distinct().collect()]] = True
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(used))
+    return terms.sparkSession.sparkContext.broadcast(np.packbits(used))
+
+
+def _hits(words: Words, bits: np.ndarray) -> np.ndarray:
+    """Numbers of the words whose bucket holds a term."""
+    at = _buckets(words)
+    return np.flatnonzero((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1)
+
+
+def _occurrences(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+    """``term`` and ``total``: how often each of ``terms`` stands in all texts."""
+    wanted = _wanted(terms)
 
     def compute(_: pa.RecordBatch, texts: pa.Array) -> dict:
         words = Words(texts, ALNUM)
-        at, bits = _buckets(words), wanted.value
-        hits = np.flatnonzero((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1)
+        hits = _hits(words, wanted.value)
         body, first = words.buffer.tobytes(), np.searchsorted(hits, words.first)
         found = pa.array([body[a:b].decode() for a, b in zip(words.start[hits].tolist(), words.end[hits].tolist())], pa.string())
         return {"found": pa.ListArray.from_arrays(pa.array(first, pa.int32()), found)}
@@ -206,14 +224,39 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, text: str = "text", min_
 
 
 def term_spans(docs: DataFrame, found: DataFrame, text: str = "text", **limits) -> DataFrame | None:
-    """Spans of disclosing terms by text (``_k1``, ``_k2``, ``terms``), or None where there are none."""
+    """Spans of disclosing terms by text (``_k1``, ``_k2``, ``terms``), or None where there are none.
+
+    A term reveals its identifier wherever it stands, so all texts are searched. Words inside an
+    identifier are part of that one.
+    """
     terms = disclosing_terms(found, docs, text, **limits)
     if terms is None:
         return None
-    near = found.where("size(nearby) > 0").dropDuplicates(["_k1", "_k2"]).select("_k1", "_k2", F.explode("nearby").alias("n"))
-    near = near.select("_k1", "_k2", "n.*").join(terms, ["term", "entity"], "left_semi")
+    terms = stored(terms.select("term").distinct(), "disclosing_terms")
+    if terms.isEmpty():
+        return None
+    wanted = _wanted(terms)
+    kind = pa.list_(pa.struct([("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+
+    def compute(_: pa.RecordBatch, texts: pa.Array) -> dict:
+        words, (data, rows) = Words(texts, ALNUM), utf8_buffer(texts)
+        hits, body = _hits(words, wanted.value), words.buffer.tobytes()
+        chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        row = np.searchsorted(words.first, hits, side="right") - 1
+        start, end = (chars[at] - chars[rows[row]] for at in (words.source[hits], words.source[hits] + words.length[hits]))
+        out: list[list[dict]] = [[] for _ in range(len(texts))]
+        taken = {r: _merged(base_spans(texts[r].as_py())) for r in np.unique(row).tolist()}
+        for r, a, b, low, high in zip(*(x.tolist() for x in (row, start, end, words.start[hits], words.end[hits]))):
+            if _is_free(taken[r], a, b):
+                out[r].append({"term": body[low:high].decode(), "start": a, "end": b})
+        return {"hits": pa.array(out, kind)}
+
+    hits = map_texts(docs.select(*_key(text), text), "hits array<struct<term:string,start:bigint,end:bigint>>", compute,
+                     text, drop_text=True)
+    hits = hits.where("size(hits) > 0").dropDuplicates(["_k1", "_k2"]).select("_k1", "_k2", F.explode("hits").alias("h"))
+    hits = hits.select("_k1", "_k2", "h.*").join(terms, "term", "left_semi")
     span = F.struct(F.lit("term").alias("kind"), "start", "end")
-    return stored(near.groupBy("_k1", "_k2").agg(F.array_sort(F.collect_set(span)).alias("terms")), "term_spans")
+    return stored(hits.groupBy("_k1", "_k2").agg(F.array_sort(F.collect_set(span)).alias("terms")), "term_spans")
 
 
 def _with_terms(rows: DataFrame, spans: DataFrame | None) -> DataFrame:

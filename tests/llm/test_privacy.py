@@ -55,8 +55,16 @@ def test_terms_that_reveal_an_identifier(spark):
     texts = revealing()
     got = by_id(find_personal_data(documents(spark, texts)))
     named = {i: {texts[i][s.start:s.end] for s in got[i].terms} for i in range(len(texts))}
-    assert all(named[i] == {"Quillfeather"} for i in range(8))
-    assert not any(named[i] for i in range(8, len(texts)))
+    alone = texts.index("Quillfeather")
+    assert all(named[i] == {"Quillfeather"} for i in [*range(8), alone])
+    assert not any(named[i] for i in range(8, len(texts)) if i != alone)
+
+
+def test_a_term_is_marked_far_from_its_identifier_but_not_inside_one(spark):
+    far = "é " * 100 + "QUILLFEATHER said so; quillfeather@example.com"
+    texts = [*revealing(), far]
+    got = by_id(find_personal_data(documents(spark, texts), max_disclosure=0.5))[len(texts) - 1]
+    assert [far[s.start:s.end] for s in got.terms] == ["QUILLFEATHER"]
 
 
 def test_copies_of_one_passage_prove_nothing(spark):
@@ -89,6 +97,7 @@ def test_sanitised_texts(spark):
     assert out.columns == docs.columns and out.count() == docs.count()
     got = by_id(out)
     assert got[0].text == "Ask [TERM] at harbour on weekday0 write [EMAIL] for harbour0 news"
+    assert got[texts.index("Quillfeather")].text == "[TERM]"
     assert [got[i].text for i in range(len(texts) - 3, len(texts))] == texts[-3:]
 
 
