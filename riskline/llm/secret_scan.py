@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 
 import pyarrow as pa
 import zstandard
@@ -43,13 +44,20 @@ def _long_strings(text: str) -> list[re.Match]:
 
 
 def identifier_dictionary(docs: DataFrame, text: str = "text", size: int = DICTIONARY_BYTES) -> bytes:
-    """The long strings most often found in different texts, up to ``size`` bytes, the most frequent last."""
+    """The long strings that follow most different passages, up to ``size`` bytes, the most frequent last.
+
+    A string counts once for all copies of a passage, so a secret in a copied text stays unknown.
+    """
+    kind = pa.list_(pa.struct([("name", pa.string()), ("before", pa.int64())]))
+
     def compute(_: pa.RecordBatch, texts: pa.Array) -> dict:
-        return {"names": pa.array([list({m[0] for m in _long_strings(t)}) for t in texts.to_pylist()],
-                                  pa.list_(pa.string()))}
+        found = [{(m[0], zlib.crc32(t[max(0, m.start() - NEAR):m.start()].encode())) for m in _long_strings(t)}
+                 for t in texts.to_pylist()]
+        return {"names": pa.array([[{"name": n, "before": b} for n, b in row] for row in found], kind)}
 
-    names = map_texts(docs.select(text), "names array<string>", compute, text, drop_text=True)
-    counts = names.select(F.explode("names").alias("name")).groupBy("name").count().where("count > 2")
+    names = map_texts(docs.select(text), "names array<struct<name:string,before:bigint>>", compute, text, drop_text=True)
+    passages = names.select(F.explode("names").alias("n")).select("n.*").distinct()
+    counts = passages.groupBy("name").count().where("count > 2")
     rows = counts.orderBy(F.desc("count"), "name").limit(size // 17).collect()
     kept, total = [], 0
     for row in rows:
