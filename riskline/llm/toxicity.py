@@ -39,11 +39,11 @@ STEMS = (4, 5, 6)
 #: Letters that a look-alike character can stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
 _ODD = "".join(map(re.escape, LOOKALIKES))
-#: Strings worth decoding: letters mixed with look-alikes, letters repeated thrice, letters spelled out.
+#: Strings worth decoding: letters spelled out, letters beside look-alikes, repeated letters.
 DISGUISED = re.compile(
-    rf"(?<![^\W_])[A-Za-z](?:[\x20.*_-][A-Za-z{_ODD}]){{3,}}(?![^\W_])"
-    rf"|[A-Za-z{_ODD}]*(?:[A-Za-z][{_ODD}]+[A-Za-z]|([A-Za-z])\1\1)[A-Za-z{_ODD}]*"
-    rf"|(?<![A-Za-z{_ODD}])[{_ODD}][A-Za-z]{{2}}[A-Za-z{_ODD}]*")
+    rf"(?<![^\W_])[A-Za-z{_ODD}](?:[\x20.*_-]{{1,3}}[A-Za-z{_ODD}]){{3,}}(?![^\W_])"
+    rf"|(?<![A-Za-z{_ODD}])[A-Za-z{_ODD}]*(?:[A-Za-z][{_ODD}]|[{_ODD}][A-Za-z]|([A-Za-z])\1)[A-Za-z{_ODD}]*")
+_ANY_LETTER = re.compile("[A-Za-z]")
 #: Log probability of leaving a look-alike or a separator unread, and of reading a double letter as one.
 _DROPPED, _HALVED = log(0.02), log(0.01)
 _LETTER = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0 for b in range(256)])
@@ -73,20 +73,21 @@ class Restorer:
     """Reads disguised strings under a character model."""
 
     def __init__(self, model: np.ndarray) -> None:
-        self.model = model.tolist()
+        self.table, self.model = model, model.tolist()
         self.known: dict[str, str] = {}
 
     def decode(self, token: str) -> str:
         """The likeliest word behind a disguised string, letters in lower case."""
         runs = [(m[1], len(m[0])) for m in re.finditer(r"(.)\1*", token.lower(), re.DOTALL)]
-        spelled = not token.isalnum() and re.fullmatch(r".(?:[\x20.*_-].)+", token)
+        spelled = not token.isalnum() and re.fullmatch(r"[^\x20.*_-](?:[\x20.*_-]{1,3}[^\x20.*_-])+", token)
         best = {(0, 0): (0.0, "")}
-        for char, times in runs:
+        for place, (char, times) in enumerate(runs, 1):
             letters = char if char in _CODES else LOOKALIKES.get(char)
             if letters:
                 options = [(c, _HALVED if times == 2 else 0.0) for c in letters]
                 options += [(c * 2, 0.0) for c in letters if times > 1]
-                options += [("", _DROPPED * times)] if char in LOOKALIKES else []
+                # an exclamation mark after a word is mostly just that
+                options += [("", 0.0 if char == "!" and place == len(runs) else _DROPPED * times)] if char in LOOKALIKES else []
             else:
                 options = [("", 0.0 if spelled else _DROPPED)]
             reached: dict[tuple[int, int], tuple[float, str]] = {}
@@ -108,33 +109,45 @@ class Restorer:
 
     def _replace(self, match: re.Match) -> str:
         token = match[0]
+        if not _ANY_LETTER.search(token):
+            return token
         if len(token) > 64:
             return self.decode(token)
         if token not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
-            self.known[token] = self.decode(token)
+            word = self.decode(token)
+            self.known[token] = token if word == token.lower() else word
         return self.known[token]
 
     def restore(self, text: str) -> str:
         """``text`` with its disguised strings replaced by what they hide."""
         return DISGUISED.sub(self._replace, text)
 
+    def _doubled(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Places of double letters that the model reads as one; the letters beside them decide that alone."""
+        code = np.concatenate([[0], np.where(_LETTER[data] < 27, _LETTER[data], 0), [0]])
+        edge = np.zeros(len(data) + 1, bool)
+        edge[rows] = True
+        at = np.flatnonzero((code[1:-2] == code[2:-1]) & (code[1:-2] > 0))
+        before, letter, after = np.where(edge[at], 0, code[at]), code[at + 1], np.where(edge[at + 2], 0, code[at + 3])
+        both = self.table[before, letter, letter] + self.table[letter, letter, after]
+        return at[_HALVED + self.table[before, letter, after] >= both]
+
     def restore_all(self, texts: pa.Array) -> pa.Array:
         """Every text restored. Only what can hold a disguised string is searched for one."""
         data, rows = utf8_buffer(texts)
-        if len(data) < 7:
+        if len(data) < 3:
             return texts
         code = _LETTER[data]
         letter, odd, mark = (code > 0) & (code < 27), _IS_ODD[data], _IS_MARK[data]
         low = data | 32
         thrice = np.flatnonzero((low[2:] == low[1:-1]) & (low[1:-1] == low[:-2]) & letter[2:])
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], odd.view(np.int8), [0]])))
-        start, end = edges[::2], edges[1::2]
-        mixed = start[letter[np.minimum(end, len(data) - 1)] & (end < len(data))]
-        read = letter | odd
-        pairs = read[:-1] & mark[1:]
-        spelled = np.flatnonzero(pairs[:-5] & pairs[2:-3] & pairs[4:-1] & read[6:])
+        mixed = np.flatnonzero((letter[:-1] & odd[1:]) | (odd[:-1] & letter[1:]))
+        solid = np.flatnonzero(~mark)
+        read, gap = (letter | odd)[solid], np.diff(solid)
+        pairs = read[:-1] & read[1:] & (gap > 1) & (gap < 5)
+        spelled = solid[np.flatnonzero(pairs[:-2] & pairs[1:-1] & pairs[2:])]
         whole = set((np.searchsorted(rows, spelled, side="right") - 1).tolist())
         out, changed = texts.to_pylist(), False
         for i in whole:
@@ -142,7 +155,7 @@ class Restorer:
             changed |= restored != out[i]
             out[i] = restored
         # elsewhere a disguised string lies between two white-space characters
-        hits = np.concatenate([thrice, mixed])
+        hits = np.concatenate([thrice, mixed, self._doubled(data, rows)])
         bounds = np.sort(np.concatenate([np.flatnonzero(_IS_SPACE[data]), rows]))
         at = np.unique(np.searchsorted(bounds, hits, side="right"))
         row = np.searchsorted(rows, bounds[at - 1], side="right") - 1

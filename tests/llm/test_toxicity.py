@@ -32,6 +32,19 @@ def test_disguised_words_are_restored(spark):
     assert restorer.restore("call 555 1234 at 10:30!") == "call 555 1234 at 10:30!"
 
 
+def test_disguises_at_the_edges_of_words_and_ordinary_words(spark):
+    import pyarrow as pa
+
+    lines = ["you stupid ass, what an idiot and scum", "a letter about good books will keep all happy", *CLEAN] * 20
+    restorer = Restorer(character_model(spark.createDataFrame([(t,) for t in lines], "text string")))
+    hidden = {"a$$": "ass", "a55": "ass", "$7upid": "stupid", "5 c u m": "scum", "1 d i o t": "idiot",
+              "i  d  i  o  t": "idiot", "stuupid": "stupid", "idiot!": "idiot"}
+    bodies = [f"you {written}, go" for written in hidden] + ["A good Letter will keep all happy", "1 3 5 7 0", "a$$", "xx", "yy"]
+    wanted = [f"you {meant}, go" for meant in hidden.values()] + bodies[len(hidden):-3] + ["ass"]
+    assert [restorer.restore(b) for b in bodies][:-2] == wanted
+    assert restorer.restore_all(pa.array(bodies)).to_pylist() == [restorer.restore(b) for b in bodies]
+
+
 def test_whole_batches_are_restored_alike(spark):
     import pyarrow as pa
 
