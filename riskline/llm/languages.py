@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskline.llm.texts import (
@@ -188,20 +188,23 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   texts: int = TRAINING_TEXTS, max_bytes: int = TRAINING_BYTES) -> LanguageModel:
-    """A model of the languages in ``labelled``, from about ``texts`` texts of each.
+    """A model of the languages in ``labelled``, from about ``texts`` different texts of each.
 
     Rows without a language, without text or with more than ``max_bytes`` are not used.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.octet_length("text").between(1, max_bytes))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     model = LanguageModel(languages)
     if not languages:
         return model
     rates = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, texts / counts[name]))])
     draw = F.pmod(F.xxhash64(F.lit("language"), "text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.where(draw < rates[F.col("lang")]).orderBy(F.xxhash64("text")).limit(2 * texts * len(languages)).collect()
+    drawn = rows.where(draw < rates[F.col("lang")]).dropDuplicates(["lang", "hash"])
+    drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+    sample = drawn.where(F.col("place") <= 2 * texts).orderBy("hash", "lang").collect()
     model.fit([r["text"] for r in sample], [languages.index(r["lang"]) for r in sample])
     return model
 

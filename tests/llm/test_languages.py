@@ -53,6 +53,14 @@ def test_held_out_texts_and_words_of_mixed_texts(spark):
     assert labels[:28] == ["en"] * 28 and labels[-28:] == ["de"] * 28
 
 
+def test_a_language_of_many_copies_is_learned_from_its_different_texts(spark):
+    rng = random.Random(4)
+    rows = [(passage(rng, "en"), "en") for _ in range(60)] + [(passage(rng, "de"), "de") for _ in range(10)] * 2000
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    names, _ = model.predict(pa.array([passage(rng, lang, 12) for lang in ["de", "en"] * 20]))
+    assert names == ["de", "en"] * 20
+
+
 def test_odd_rows_and_empty_tables(spark):
     texts = odd_texts() + ["123 456", "— … —", "東京", "٣", "!!!"]
     docs = documents(spark, texts).selectExpr("*", "1 AS SCORE")
