@@ -17,7 +17,7 @@ from riskline.llm.texts import read_table, stored
 
 #: Verdict and rule: a host with its subdomains, and the start of the path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-#: Labelled URLs that the classifier is fitted on, chosen by hash where there are more.
+#: Different labelled URLs that the classifier is fitted on, chosen by hash where there are more.
 TRAINING_URLS = 20_000
 SIZES = (3, 4)
 FEATURES = 1 << 16
@@ -43,7 +43,7 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 
 def fit_url_classifier(labelled: DataFrame, max_rows: int = TRAINING_URLS) -> PipelineModel | None:
     """A saveable model from ``host``, ``path`` and ``label`` (1 to block); None unless both labels occur."""
-    rows = stored(labelled.orderBy(F.xxhash64("host", "path")).limit(max_rows).coalesce(1), "labelled_urls")
+    rows = stored(labelled.select("host", "path", "label").distinct().orderBy(F.xxhash64("host", "path")).limit(max_rows).coalesce(1), "labelled_urls")
     if rows.agg(F.count_distinct("label")).first()[0] < 2:
         return None
     letters = SQLTransformer(statement=(

@@ -33,6 +33,13 @@ def test_classifier_on_held_out_urls(spark):
     assert all((r.verdict == "block") == bool(r.want) for r in judged.collect())
 
 
+def test_copies_of_an_address_do_not_fill_the_sample(spark):
+    labelled = [("http://casino.example/bonus", 1), ("http://library.example/page", 0)]
+    pages = spark.createDataFrame(labelled, "url string, want int")
+    judged = judge_urls(pages, labelled=spark.createDataFrame(labelled * 50, "url string, label int"), max_rows=40)
+    assert all((r.verdict == "block") == bool(r.want) for r in judged.collect())
+
+
 def test_one_label_and_empty_table(spark):
     pages = spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string")
     assert judge_urls(pages).first().verdict == "allow"
