@@ -115,17 +115,20 @@ def _nearby(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
 
 
 def _sketches(texts: list[str]) -> np.ndarray:
-    """A row of numbers for each text, none without a word: edited copies share some, different texts hardly any.
+    """A row of numbers for each text: edited copies share some, different texts hardly any.
 
     Each number joins the least hashes of the text's three-word passages under a few mixes.
+    Texts without a letter or digit count as copies of one another.
     """
     words = Words(pa.array(texts, pa.string()), ALNUM)
     last = np.minimum(np.arange(len(words)) + 2, np.repeat(words.first[1:], words.count) - 1)
     passages = range_hashes(BYTE_VALUES[words.buffer], words.start, words.end[last])
     out = np.zeros((len(texts), _BANDS), np.uint64)
-    for band, mixes in enumerate(_MIXES if texts else []):
+    worded = np.flatnonzero(words.count)
+    for band, mixes in enumerate(_MIXES if len(worded) else []):
         for mix in mixes:
-            out[:, band] = (out[:, band] + np.minimum.reduceat(passages * mix, words.first[:-1])) * mix
+            least = np.minimum.reduceat(passages * mix, words.first[worded])
+            out[worded, band] = (out[worded, band] + least) * mix
     return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 

@@ -93,9 +93,8 @@ class Merges:
         new = [s for s in strings if s not in self.known]
         split = [PATTERN.findall(s) for s in new]
         distinct = list(set().union(*split))
-        if distinct:
-            counts = dict(zip(distinct, self.count(distinct).tolist())).__getitem__
-            self.known.update((s, sum(map(counts, pieces))) for s, pieces in zip(new, split))
+        counts = dict(zip(distinct, self.count(distinct).tolist())) if distinct else {}
+        self.known.update((s, sum(map(counts.__getitem__, pieces))) for s, pieces in zip(new, split))
 
     def count_texts(self, texts: list[str]) -> list[int]:
         """Tokens of each text; a special token's string in a text counts as that one token.

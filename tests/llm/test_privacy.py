@@ -43,6 +43,14 @@ def test_patterns_equal_a_plain_search(spark):
         assert [tuple(s) for s in got[i].personal] == plain(text), repr(text)[:80]
 
 
+def test_identifiers_without_a_letter_or_digit(spark):
+    for texts in (["-@-.-"], ["write to jo@example.com", "-@-.-"], ["-@-.-", "write to jo@example.com", "-@-.-"]):
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        got = find_personal_data(rows).orderBy("doc_id").collect()
+        assert [[tuple(s) for s in r.personal] for r in got] == [plain(t) for t in texts]
+        assert [r.text for r in sanitise(rows).orderBy("doc_id").collect()] == [t[:-len(t.split()[-1])] + "[EMAIL]" for t in texts]
+
+
 def revealing():
     """One address whose neighbours always name its owner, among other addresses and words."""
     places = "harbour market station library garden museum theatre castle".split()

@@ -33,6 +33,13 @@ def test_parts_beside_a_special_token_that_equal_spaced_pieces():
             assert merges.count_texts(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_slices_of_texts_without_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    for texts, counts in (([None], [0]), (["", None], [0, 0]), (["<|endoftext|>"], [1]), (["", "<|endoftext|>"], [0, 1])):
+        alone = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        assert [r.n_tokens for r in count_tokens(alone, path).orderBy("doc_id").collect()] == counts
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     assert count_tokens(spark.createDataFrame([], SCHEMA), path).count() == 0
