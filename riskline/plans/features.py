@@ -16,7 +16,7 @@ from riskline.plans.common import (
 )
 from riskline.session import work_path
 from riskline.sources.sinks import stored, write_table
-from riskline.sources.tables import unparsed_time_report
+from riskline.sources.tables import input_fingerprint, table_path, unparsed_time_report
 
 
 def parse_transaction_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +185,8 @@ def deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Beside the table stands a report of each TransactionId that still has several records.
     """
-    path = work_path(spark, "tables", "deduplicated_transactions")
+    source = input_fingerprint(spark, table_path(data_dir, "transactions"))
+    path = work_path(spark, "tables", "deduplicated_transactions", source)
     raw = raw_transactions(spark, data_dir)
     write_table(features.merge_deliveries(raw), path)
     clean = spark.read.parquet(path)

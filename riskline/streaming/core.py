@@ -12,13 +12,13 @@ from pyspark.sql import types as T
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Parquet files read as a stream in file order; ``path`` is a folder or one file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and not _is_dir(spark, path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -56,7 +56,7 @@ def run_to_end(stream: DataFrame, writer, checkpoint: str, output_mode: str = "u
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All batches written under ``path`` (empty with ``schema`` when none yet)."""
-    if not _is_dir(spark, path):
+    if not is_folder(spark, path):
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
     return spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
 

@@ -13,8 +13,8 @@ from riskline.operators.features import AGGREGATE_COLUMNS, aggregate_exprs
 from riskline.operators.scoring import score_with, typed_requests, validate_requests
 from riskline.session import work_path
 from riskline.sources.schema import RAW_TRANSACTION_SCHEMA, SCORE_REQUEST_SCHEMA
-from riskline.sources.tables import load_transactions, table_path
-from riskline.streaming.core import batch_writer, current_table, file_stream, read_log, run_to_end
+from riskline.sources.tables import input_fingerprint, load_transactions, table_path
+from riskline.streaming.core import batch_writer, current_table, file_stream, is_folder, read_log, run_to_end
 
 # Longest lateness the daily counts accept: rows arrive up to 12 days late.
 DAILY_LATENESS = "14 days"
@@ -24,8 +24,14 @@ def _slug(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
-def _dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    base = work_path(spark, "streams", name, _slug(source))
+def _dirs(spark: SparkSession, name: str, source: str, model: str = "") -> tuple[str, str]:
+    """Where the stream ``name`` over ``source`` keeps its results and its progress.
+
+    A folder gains files over time, and the stream goes on where it stopped. A single file can
+    only be replaced, or read by another ``model``, so each version of it starts anew.
+    """
+    version = source if is_folder(spark, source) else input_fingerprint(spark, source) + model
+    base = work_path(spark, "streams", name, _slug(version))
     return base + "/out", base + "/checkpoint"
 
 
@@ -87,9 +93,8 @@ def run_daily_volume(spark: SparkSession, source: str, out: str, checkpoint: str
 
 def emit_closed_days(spark: SparkSession, latest: DataFrame, closed_path: str, watermark: str) -> None:
     """Append the count of every day that ended before ``watermark`` and has not been emitted yet."""
-    from riskline.streaming.core import _is_dir
     closed = latest.where(F.col("window_start") + F.expr("INTERVAL 1 DAY") <= F.lit(watermark).cast("timestamp"))
-    if _is_dir(spark, closed_path):
+    if is_folder(spark, closed_path):
         closed = closed.join(spark.read.schema(_DAILY_SCHEMA).parquet(closed_path).select("window_start"),
                              "window_start", "left_anti")
     closed.write.mode("append").parquet(closed_path)
@@ -232,7 +237,7 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskline.plans.scoring import ensure_request_model
     model_path = ensure_request_model(spark, data_dir)
     source = table_path(data_dir, "score_requests")
-    out, ckpt = _dirs(spark, "score_requests", source)
+    out, ckpt = _dirs(spark, "score_requests", source, model_path)
     return run_score_stream(spark, source, model_path, out, ckpt)
 
 

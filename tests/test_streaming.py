@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from compare import assert_same, rows_of
 from riskline.operators import features
 from riskline.plans.common import transactions
+from riskline.plans.features import deduplicate_transactions, process_transactions
 from riskline.sources.tables import load_transactions
 from riskline.streaming import jobs
 
@@ -140,3 +142,30 @@ def test_streams_lose_nothing_when_files_arrive_out_of_order(spark, data_root):
                 emitted = spark.read.parquet(out + "_new")
                 assert emitted.count() == emitted.select("request_id").distinct().count() == spark.read.parquet(
                     os.path.join(small, "score_requests.parquet")).select("request_id").distinct().count()
+
+
+def _tables(odd_dir, small_dir, target):
+    """Two folders with different tables of the same names."""
+    for folder, source in (("a", odd_dir), ("b", small_dir)):
+        os.makedirs(os.path.join(target, folder))
+        for name in ("transactions", "score_requests"):
+            shutil.copy(os.path.join(source, f"{name}.parquet"), os.path.join(target, folder))
+    return os.path.join(target, "a"), os.path.join(target, "b")
+
+
+def test_streams_start_anew_when_their_one_file_is_replaced(spark, odd_dir, small_dir, tmp_path):
+    first, second = _tables(odd_dir, small_dir, str(tmp_path))
+    counts = {jobs.daily_volume_stream: "transactions", jobs.request_counts_stream: "deliveries", jobs.dedupe_score_requests: "deliveries"}
+    total = {job: sum(r[c] for r in job(spark, first).collect()) for job, c in counts.items()}
+    for name in ("transactions", "score_requests"):
+        shutil.copy(os.path.join(second, f"{name}.parquet"), first)
+    for job, column in counts.items():
+        replaced = sum(r[column] for r in job(spark, first).collect())
+        assert replaced == sum(r[column] for r in job(spark, second).collect()) != total[job]
+
+
+def test_jobs_keep_the_results_of_each_folder(spark, odd_dir, small_dir, tmp_path):
+    folders = _tables(odd_dir, small_dir, str(tmp_path))
+    for job in (deduplicate_transactions, process_transactions, jobs.customer_aggregates_stream):
+        results = [job(spark, folder) for folder in folders]
+        assert results[0].count() != results[1].count()
