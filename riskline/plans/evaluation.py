@@ -6,7 +6,7 @@ reproducible and checkable; the trainers use the same metric operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskline.operators import metrics, sampling
@@ -128,24 +128,24 @@ SELECT count(*) FILTER (WHERE FraudResult = 1) AS positives, count(*) FILTER (WH
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three fixed scorers compared by ROC AUC and class-1 metrics; rank 1 is best."""
     s = scored_rows(spark, data_dir)
-    scores = {
+    return leaderboard(s, FRAUD, {
         "logistic_regression": F.col("p1"),
         "random_forest": F.when(F.col("ChannelId").isin("paylater", "checkout"), F.lit(0.9)).otherwise(F.lit(0.1)),
         "gradient_boosting": F.least(F.lit(1.0), F.col("Value") / 100000),
-    }
-    return leaderboard({name: s.select(F.col(FRAUD), expr.alias("score")) for name, expr in scores.items()},
-                       FRAUD, "score")
-
-
-def leaderboard(scored: dict[str, DataFrame], label: str, score: str) -> DataFrame:
-    """Rank models by roc_auc (ties by the given order); is_best marks rank 1."""
-    parts = [metrics.model_metrics(df, label, score).select(F.lit(name).alias("model"), F.lit(i).alias("_ord"), "*")
-             for i, (name, df) in enumerate(scored.items())]
-    table = parts[0]
-    for p in parts[1:]:
-        table = table.unionByName(p)
-    # At most a handful of models: a single-partition window is fine here.
-    rank = F.row_number().over(Window.orderBy(F.col("roc_auc").desc(), F.col("_ord")))
+    })
+
+
+def leaderboard(rows: DataFrame, label: str, scores: dict[str, Column]) -> DataFrame:
+    """Rank models that scored the same rows by roc_auc (ties by the given order); is_best marks rank 1.
+
+    All models are measured in one pass.
+    """
+    each = F.array(*[F.struct(F.lit(i).alias("_order"), F.lit(name).alias("model"), score.cast("double").alias("score"))
+                     for i, (name, score) in enumerate(scores.items())])
+    scored = rows.select(F.col(label), F.explode(each).alias("_s")).select(label, "_s.*")
+    table = metrics.model_metrics(scored, label, "score", by=["_order", "model"])
+    # One row a model, so a single-partition window is fine here.
+    rank = F.row_number().over(Window.orderBy(F.col("roc_auc").desc(), "_order"))
     return table.withColumn("rank", rank.cast("int")).select(
         "model", "accuracy", "precision", "recall", "f1", "roc_auc", "rank", (F.col("rank") == 1).alias("is_best"))
 
