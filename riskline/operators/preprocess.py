@@ -1,8 +1,8 @@
-"""Imputation, scaling and categorical encoding as lazy DataFrame operators.
+"""Imputation, scaling and categorical encoding.
 
-Fitted statistics (medians, modes, means, level lists) are computed by a
-single-row aggregate and read as a scalar subquery, so nothing passes through
-the driver and the transform stays one pipelined stage. Level lists
+Medians are found first, by rank over the whole table. Other fitted statistics
+(modes, means, level lists) are computed by a single-row aggregate and read as a
+scalar subquery, so the transform stays one pipelined stage. Level lists
 are held as sorted arrays (``array_sort(collect_set(...))``), bounded by the
 number of levels of a categorical column.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskline.functions.numeric import nan_to_null, non_finite_to_null
 from riskline.functions.scalar import scalar_row
+from riskline.operators.ranks import exact_quantiles
 
 # Identifier, time and target columns never used as features.
 ID_AND_TIME_COLUMNS = ["TransactionId", "BatchId", "CustomerId", "SubscriptionId", "TransactionStartTime"]
@@ -35,8 +36,9 @@ def training_columns(columns: list[str], target: str = "is_high_risk",
 
 def impute_median(df: DataFrame, cols: list[str]) -> DataFrame:
     """Fill null/NaN in ``cols`` with the exact interpolated median of the column."""
-    stats = scalar_row(df.agg(*[F.median(nan_to_null(F.col(c).cast("double"))).alias(f"_med_{c}") for c in cols]))
-    return df.withColumns({c: F.coalesce(nan_to_null(F.col(c).cast("double")), stats[f"_med_{c}"]) for c in cols})
+    values = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
+    medians = exact_quantiles(df, values, [0.5])
+    return df.withColumns({c: F.coalesce(x, F.lit(medians[c][0]).cast("double")) for c, x in values.items()})
 
 
 def clean_non_finite(df: DataFrame, cols: list[str]) -> DataFrame:

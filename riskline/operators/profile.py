@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from riskline.functions.numeric import clean_numeric, is_numeric_type, safe_corr
 from riskline.functions.scalar import scalar_row
 from riskline.functions.time import utc_date
+from riskline.operators.ranks import exact_quantiles
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -61,19 +62,25 @@ def table_overview(df: DataFrame) -> DataFrame:
                       F.lit(len(cols)).alias("columns"))
 
 
+def _quartiles(df: DataFrame, cols: list[str]) -> dict[str, Column]:
+    """The exact quartiles of each column, as an array."""
+    found = exact_quantiles(df, {c: _present(df, c) for c in cols}, [0.25, 0.5, 0.75])
+    return {c: F.array(*[F.lit(q).cast("double") for q in found[c]]) for c in cols}
+
+
 def numeric_summary(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles (linear interpolation), max."""
     cols = cols or numeric_columns(df)
+    quartiles = _quartiles(df, cols)
     exprs = []
     for i, c in enumerate(cols):
         x = _present(df, c)
         exprs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
-                  F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
-                  F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"max{i}")]
+                  F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
                         F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                        F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                        F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
+                        F.col(f"min{i}").alias("min"), quartiles[c][0].alias("q25"),
+                        quartiles[c][1].alias("q50"), quartiles[c][2].alias("q75"),
                         F.col(f"max{i}").alias("max"))
                for i, c in enumerate(cols)]
     return df.agg(*exprs).select(_rows(structs))
@@ -136,19 +143,19 @@ def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     so whiskers and outlier counts come from one pass after the quartiles.
     """
     clean = df.select([_present(df, c).alias(c) for c in cols])
-    quart = scalar_row(clean.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, c in enumerate(cols)]))
+    quartiles = _quartiles(clean, cols)
     exprs = []
     for i, c in enumerate(cols):
-        q = quart[f"q{i}"]
+        q = quartiles[c]
         iqr = q[2] - q[0]
         low, high = q[0] - 1.5 * iqr, q[2] + 1.5 * iqr
         x = F.col(c)
         exprs += [F.min(F.when(x >= low, x)).alias(f"lw{i}"),
                   F.max(F.when(x <= high, x)).alias(f"uw{i}"),
                   F.count_if((x < low) | (x > high)).alias(f"o{i}")]
-    stats = clean.agg(*exprs).select("*", *[quart[f"q{i}"].alias(f"q{i}") for i in range(len(cols))])
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"q{i}")[0].alias("q1"),
-                        F.col(f"q{i}")[1].alias("median"), F.col(f"q{i}")[2].alias("q3"),
+    stats = clean.agg(*exprs)
+    structs = [F.struct(F.lit(c).alias("column_name"), quartiles[c][0].alias("q1"),
+                        quartiles[c][1].alias("median"), quartiles[c][2].alias("q3"),
                         F.col(f"lw{i}").alias("lower_whisker"), F.col(f"uw{i}").alias("upper_whisker"),
                         F.col(f"o{i}").alias("outliers"))
                for i, c in enumerate(cols)]
@@ -185,36 +192,28 @@ def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFram
     return agg.select(_rows(structs))
 
 
-def _fence_outliers(df: DataFrame, cols: list[str], quartiles) -> DataFrame:
+def _fence_outliers(df: DataFrame, cols: list[str], quartiles: dict[str, Column]) -> DataFrame:
     clean = df.select([_present(df, c).alias(c) for c in cols])
-    quart = scalar_row(clean.agg(*[quartiles(F.col(c)).alias(f"q{i}") for i, c in enumerate(cols)]))
-    exprs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        q = quart[f"q{i}"]
-        iqr = q[1] - q[0]
-        lo, hi = q[0] - 1.5 * iqr, q[1] + 1.5 * iqr
-        exprs += [F.count_if((F.col(c) < lo) | (F.col(c) > hi)).alias(f"o{i}")]
-    counted = clean.agg(*exprs).select("*", *[quart[f"q{i}"].alias(f"q{i}") for i in range(len(cols))])
-    structs = []
+    exprs, structs = [F.count(F.lit(1)).alias("_rows")], []
     for i, c in enumerate(cols):
-        q = F.col(f"q{i}")
-        iqr = q[1] - q[0]
+        q1, q3 = quartiles[c][0], quartiles[c][2]
+        low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        exprs.append(F.count_if((F.col(c) < low) | (F.col(c) > high)).alias(f"o{i}"))
         structs.append(F.struct(
-            F.lit(c).alias("column_name"), q[0].alias("q1"), q[1].alias("q3"),
-            (q[0] - 1.5 * iqr).alias("lower_fence"), (q[1] + 1.5 * iqr).alias("upper_fence"),
-            F.col(f"o{i}").alias("outliers"),
-            (F.lit(100.0) * F.col(f"o{i}") / F.col("_rows")).alias("percent")))
-    return counted.select(_rows(structs))
+            F.lit(c).alias("column_name"), q1.alias("q1"), q3.alias("q3"), low.alias("lower_fence"), high.alias("upper_fence"),
+            F.col(f"o{i}").alias("outliers"), (F.lit(100.0) * F.col(f"o{i}") / F.col("_rows")).alias("percent")))
+    return clean.agg(*exprs).select(_rows(structs))
 
 
 def iqr_outliers(df: DataFrame, cols: list[str]) -> DataFrame:
     """Values strictly outside exact 1.5-IQR fences; percent of all rows."""
-    return _fence_outliers(df, cols, lambda c: F.percentile(c, [0.25, 0.75]))
+    return _fence_outliers(df, cols, _quartiles(df, cols))
 
 
 def approx_iqr_outliers(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
     """As ``iqr_outliers`` with quartiles from a bounded-memory quantile sketch."""
-    return _fence_outliers(df, cols, lambda c: F.percentile_approx(c, [0.25, 0.75], accuracy))
+    sketch = scalar_row(df.agg(*[F.percentile_approx(_present(df, c), [0.25, 0.5, 0.75], accuracy).alias(c) for c in cols]))
+    return _fence_outliers(df, cols, {c: sketch[c] for c in cols})
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskline.functions.numeric import nan_to_null, woe as woe_expr
 from riskline.functions.scalar import scalar_row
+from riskline.operators.ranks import exact_quantiles
 
 
 def woe_table(df: DataFrame, target: str, features: list[str]) -> DataFrame:
@@ -75,8 +76,8 @@ def monotonic_bins(df: DataFrame, column: str, target: str, max_bins: int = 20,
     candidates = list(range(max_bins, min_bins - 1, -1))
     fractions = sorted({k / b for b in candidates for k in range(b + 1)})
     frac_index = {f: i for i, f in enumerate(fractions)}
-    quant = per_value.where(F.col("x").isNotNull()).agg(
-        F.percentile("x", fractions, F.col("rows"))).scalar()
+    found = exact_quantiles(labelled, {"x": F.col("x")}, fractions)["x"]
+    quant = F.array(*[F.lit(q).cast("double") for q in found])
     # The quantile array is bound to a column once, then every candidate B reads
     # its merged edge list from it (a literal-sized array of 19 structs).
     values = per_value.where(F.col("x").isNotNull()).withColumn("_q", quant)

@@ -1,6 +1,8 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from riskline.operators.ranks import running_totals
+from riskline.operators.ranks import exact_quantiles, running_totals
 
 
 def test_running_totals_equal_a_plain_loop(spark):
@@ -18,3 +20,17 @@ def test_running_totals_equal_a_plain_loop(spark):
 
 def test_running_totals_of_an_empty_table(spark):
     assert running_totals(spark.range(0), ["id"], "id").count() == 0
+
+
+def test_quantiles_equal_those_of_sorted_values(spark):
+    rows = spark.range(1001).select(F.when(F.col("id") % 7 > 0, F.col("id") * 7919 % 613 - 0.5).alias("a"),
+                                    F.when(F.col("id") % 3 == 0, 5.0).otherwise(F.col("id") % 2).alias("b"),
+                                    F.lit(None).cast("double").alias("none"), F.when(F.col("id") == 4, 2.5).alias("one"))
+    fractions = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    got = exact_quantiles(rows, {c: F.col(c) for c in rows.columns}, fractions)
+    table = rows.toPandas()
+    for c in ("a", "b", "one"):
+        assert got[c] == pytest.approx(np.quantile(table[c].dropna(), fractions).tolist())
+    assert got["none"] == [None] * 6
+    assert exact_quantiles(rows.limit(0), {"a": F.col("a")}, [0.5]) == {"a": [None]}
+    assert exact_quantiles(rows, {}, [0.5]) == {}
