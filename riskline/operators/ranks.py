@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +35,16 @@ def running_totals(rows: DataFrame, order: list[str | Column], weight: str | Non
         before, F.col("_offset") + F.col("_inside")).drop("_range", "_place", "_inside", "_offset")
 
 
-def exact_quantiles(df: DataFrame, columns: dict[str, Column], fractions: list[float]) -> dict[str, list[float | None]]:
+def _between(fraction: float, rows: int) -> float:
+    return fraction * (rows - 1)
+
+
+def exact_quantiles(df: DataFrame, columns: dict[str, Column], fractions: list[float],
+                    place: Callable[[float, int], float] = _between) -> dict[str, list[float | None]]:
     """For each named column its quantiles at ``fractions``, interpolated between neighbouring values; nulls are left out.
 
+    ``place`` gives the place of a quantile among so many sorted values, counted from 0.
+
     All columns are counted by value in one scan, and the counts summed up in order of value. Only the
     values at the wanted ranks reach the driver. Quantiles of a column without values are None.
     """
@@ -48,16 +57,16 @@ def exact_quantiles(df: DataFrame, columns: dict[str, Column], fractions: list[f
     placed = running_totals(counts, ["column", "value"], "rows")
     sizes = {r["column"]: (r["first"], r["rows"]) for r in placed.groupBy("column").agg(
         F.min("before").alias("first"), F.sum("rows").alias("rows")).collect()}
-    places = {i: [f * (rows - 1) for f in fractions] for i, (_, rows) in sizes.items()}
+    places = {i: [place(f, rows) for f in fractions] for i, (_, rows) in sizes.items()}
     wanted = sorted({first + min(int(p) + up, rows - 1) for i, (first, rows) in sizes.items() for p in places[i] for up in (0, 1)})
     if not wanted:
         return {c: [None] * len(fractions) for c in names}
     ranks = F.filter(F.lit(wanted), lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("rows")))
     found = {r["rank"]: r["value"] for r in placed.select("value", F.explode(ranks).alias("rank")).collect()}
 
-    def at(column: int, place: float) -> float:
+    def at(column: int, where: float) -> float:
         first, rows = sizes[column]
-        low, high = (found[first + min(int(place) + up, rows - 1)] for up in (0, 1))
-        return low if low == high else low + (high - low) * (place - int(place))
+        low, high = (found[first + min(int(where) + up, rows - 1)] for up in (0, 1))
+        return low if low == high else low + (high - low) * (where - int(where))
 
     return {c: [at(i, p) for p in places[i]] if i in sizes else [None] * len(fractions) for i, c in enumerate(names)}
