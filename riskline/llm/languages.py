@@ -190,10 +190,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   texts: int = TRAINING_TEXTS, max_bytes: int = TRAINING_BYTES) -> LanguageModel:
     """A model of the languages in ``labelled``, from about ``texts`` different texts of each.
 
-    Rows without a language, without text or with more than ``max_bytes`` are not used.
+    Rows without a language or without text are not used. A text of more than ``max_bytes`` lends
+    a passage of at most that size, from a place that its hash picks.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("lang").isNotNull() & F.octet_length("text").between(1, max_bytes))
+        F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     rows = rows.withColumn("hash", F.xxhash64("text"))
     counts = {r["lang"]: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
@@ -203,6 +204,10 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rates = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, texts / counts[name]))])
     draw = F.pmod(F.xxhash64(F.lit("language"), "text"), F.lit(1 << 30)) / float(1 << 30)
     drawn = rows.where(draw < rates[F.col("lang")]).dropDuplicates(["lang", "hash"])
+    size = max(1, max_bytes // 4)  # a character has at most four bytes
+    place = F.pmod("hash", F.greatest(F.length("text") - size, F.lit(0)) + 1).cast("int") + 1
+    passage = F.when(F.octet_length("text") > max_bytes, F.substring("text", place, F.lit(size))).otherwise(F.col("text"))
+    drawn = drawn.withColumn("text", passage)
     drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
     sample = drawn.where(F.col("place") <= 2 * texts).orderBy("hash", "lang").collect()
     model.fit([r["text"] for r in sample], [languages.index(r["lang"]) for r in sample])

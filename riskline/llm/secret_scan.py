@@ -1,67 +1,120 @@
 """Secret scans: credential patterns, and strings that compression cannot explain.
 
-Besides three patterns, long strings after a sensitive word are weighed by the bytes
-they add to the compressed text before them. The compressor is primed with the
-identifiers that recur in the corpus, so that names and known constants cost little
-and random material costs its full length.
+Besides three patterns, strings after a sensitive word are weighed by the bytes they
+add to the compressed text before them. The compressor is primed with the words and
+identifiers that recur in the corpus, so that language, names and known constants cost
+little and random material costs its full length.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-import zlib
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm.texts import count_kind, map_texts, read_table
+from riskline.llm.texts import BYTE_VALUES, Words, count_kind, map_texts, range_hashes, read_table
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"secret|token|passw|pwd|key|auth|bearer|credential|private", re.ASCII | re.IGNORECASE)
+_SENSITIVE_BYTES = re.compile(SENSITIVE.pattern.encode(), re.IGNORECASE)
+_REST_OF_NAME = re.compile(r"[A-Za-z_-]{0,40}")
+_STRING = re.compile(r"""[^\s"'`]+""")
+#: Least length of a weighed string.
+LEAST = 8
 #: Characters before a string that count as its context.
 CONTEXT = 200
-#: Characters before a string in which a sensitive word makes it a candidate.
+#: Characters after a sensitive word in which a string is a candidate.
 NEAR = 40
 #: Least number of compressed bytes that each character of a reported string adds.
 NOVELTY = 0.7
-#: Size of the compressor's dictionary, filled with the most frequent identifiers.
+#: Size of the compressor's dictionary, filled with the most frequent words and identifiers.
 DICTIONARY_BYTES = 64 << 10
+#: Longest word of the dictionary, in bytes.
+LONGEST = 128
+_IN_NAMES = np.array([b >= 128 or chr(b).isalnum() or chr(b) in "_-+/" for b in range(256)])
+#: Follows each string when it is weighed, since the compressor finds no repetition in the last bytes of its input.
+_TAIL = b"\n0123456789 end\n"
 KINDS = ("assign", "access", "hex", "novel")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
-def _long_strings(text: str) -> list[re.Match]:
-    """Long strings with both digits and letters."""
-    return [m for m in LONG.finditer(text) if not m[0].isalpha() and not m[0].isdigit() and re.search("[0-9]", m[0])
-            and re.search("[A-Za-z]", m[0])]
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the strings, free of white space and quotes, that follow a sensitive word.
+
+    Right after the word, or after a colon or the like, any string counts; further on only
+    those with both a letter and a digit. Punctuation around a string is not part of it.
+    """
+    done = 0
+    for word in SENSITIVE.finditer(text):
+        limit, direct = word.end() + NEAR, True
+        if done >= limit:
+            continue
+        for m in _STRING.finditer(text, max(done, _REST_OF_NAME.match(text, word.end()).end()), limit):
+            end = m.end() if m.end() < limit else _STRING.match(text, m.start()).end()
+            whole = text[m.start():end]
+            bare = whole.lstrip(":=([{<>,.;")
+            start, bare = end - len(bare), bare.rstrip(".,:;)]}>")
+            if len(bare) >= LEAST and (direct or re.search("[0-9]", bare) and re.search("[A-Za-z]", bare)):
+                yield start, start + len(bare)
+                done = end
+            direct = direct and not bare
+
+
+def _names(texts: pa.Array) -> list[dict]:
+    """The longer words of some texts, with a bit set for each passage before them and their number.
+
+    Words near a sensitive one are left out, so a secret stays unknown however often it is used.
+    """
+    words = Words(texts, _IN_NAMES, lower=False)
+    body = words.buffer.tobytes()
+    hits = np.array([-NEAR - 1] + [m.end() for m in _SENSITIVE_BYTES.finditer(body)])
+    last = hits[np.searchsorted(hits, words.start, "right") - 1]
+    row = words.row()
+    apart = (words.start - last > NEAR) | (last < words.start[words.first[row]])
+    size = words.end - words.start
+    chosen = np.flatnonzero(apart & (size >= LEAST) & (size <= LONGEST))
+    if not len(chosen):
+        return []
+    values, start, end = BYTE_VALUES[words.buffer], words.start[chosen], words.end[chosen]
+    before = words.start[np.maximum(chosen - 2, words.first[row[chosen]])]
+    passages = np.uint64(1) << (range_hashes(values, before, start) >> np.uint64(58))
+    names = range_hashes(values, start, end)
+    order = np.argsort(names, kind="stable")
+    first = np.flatnonzero(np.diff(names[order], prepend=~names[order[:1]]))
+    seen = np.bitwise_or.reduceat(passages[order], first).view(np.int64)
+    uses = np.diff(np.append(first, len(order)))
+    return [{"name": body[start[i]:end[i]].decode(), "passages": p, "uses": n}
+            for i, p, n in zip(order[first].tolist(), seen.tolist(), uses.tolist())]
 
 
 def identifier_dictionary(docs: DataFrame, text: str = "text", size: int = DICTIONARY_BYTES) -> bytes:
-    """The long strings that follow most different passages, up to ``size`` bytes, the most frequent last.
+    """The longer words that follow most different passages, up to ``size`` bytes, the most frequent last.
 
-    A string counts once for all copies of a passage, so a secret in a copied text stays unknown.
+    Passages are told apart by 64 bits for each word, so copies of a text count once; words with
+    equally many bits are ranked by their uses.
     """
-    kind = pa.list_(pa.struct([("name", pa.string()), ("before", pa.int64())]))
+    kind = pa.list_(pa.struct([("name", pa.string()), ("passages", pa.int64()), ("uses", pa.int64())]))
 
     def compute(_: pa.RecordBatch, texts: pa.Array) -> dict:
-        found = [{(m[0], zlib.crc32(t[max(0, m.start() - NEAR):m.start()].encode())) for m in _long_strings(t)}
-                 for t in texts.to_pylist()]
-        return {"names": pa.array([[{"name": n, "before": b} for n, b in row] for row in found], kind)}
-
-    names = map_texts(docs.select(text), "names array<struct<name:string,before:bigint>>", compute, text, drop_text=True)
-    passages = names.select(F.explode("names").alias("n")).select("n.*").distinct()
-    counts = passages.groupBy("name").count().where("count > 2")
-    rows = counts.orderBy(F.desc("count"), "name").limit(size // 17).collect()
+        # counted for all rows of a slice together, and handed on with its first row
+        return {"names": pa.array([_names(texts), *[[]] * (len(texts) - 1)], kind)}
+
+    names = map_texts(docs.select(text), "names array<struct<name:string,passages:bigint,uses:bigint>>", compute, text, drop_text=True)
+    counts = names.select(F.inline("names")).groupBy("name").agg(
+        F.bit_count(F.bit_or("passages")).alias("passages"), F.sum("uses").alias("uses")).where("passages > 2")
+    rows = counts.orderBy(F.desc("passages"), F.desc("uses"), "name").limit(size // (LEAST + 1)).collect()
     kept, total = [], 0
     for row in rows:
-        total += len(row["name"]) + 1
+        total += len(row["name"].encode()) + 1
         if total > size:
             break
         kept.append(row["name"])
@@ -83,20 +136,33 @@ class Novelty:
     """Compressed bytes that a string adds after its context."""
 
     def __init__(self, dictionary: bytes) -> None:
-        primed = {"dict_data": zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)}
-        self.compressor = zstandard.ZstdCompressor(level=3, **(primed if len(dictionary) >= 8 else {}))
+        settings = zstandard.ZstdCompressionParameters(window_log=18, hash_log=17, chain_log=17, search_log=6, min_match=4,
+                                                       strategy=zstandard.STRATEGY_LAZY2)
+        primed = {}
+        if len(dictionary) >= 8:
+            primed["dict_data"] = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            primed["dict_data"].precompute_compress(compression_params=settings)
+        self.compressor = zstandard.ZstdCompressor(compression_params=settings, **primed)
+
+    def _size(self, text: str) -> int:
+        return len(self.compressor.compress(text.encode() + _TAIL))
 
     def spans(self, text: str, known: list[tuple[int, str, int]], novelty: float) -> list[tuple[int, str, int]]:
-        """Long strings near a sensitive word that none of the known spans touches and nothing explains."""
-        found = []
-        for m in _long_strings(text):
-            before = text[max(0, m.start() - CONTEXT):m.start()]
-            if not SENSITIVE.search(before[-NEAR:]) or any(a < m.end() and m.start() < b for a, _, b in known):
+        """Strings after a sensitive word that none of the known spans touches and nothing explains.
+
+        A string reported once is reported again where it recurs. ``known`` is sorted by start.
+        """
+        found, new, at, covered = [], set(), 0, 0
+        for start, end in _candidates(text):
+            while at < len(known) and known[at][0] < end:
+                covered = max(covered, known[at][2])
+                at += 1
+            if covered > start:
                 continue
-            context = before.encode()
-            size = len(self.compressor.compress(context))
-            if len(self.compressor.compress(context + m[0].encode())) - size >= novelty * len(m[0]):
-                found.append((m.start(), "novel", m.end()))
+            before, string = text[max(0, start - CONTEXT):start], text[start:end]
+            if string in new or self._size(before + string) - self._size(before) >= novelty * len(string):
+                new.add(string)
+                found.append((start, "novel", end))
         return found
 
 

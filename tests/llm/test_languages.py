@@ -61,6 +61,14 @@ def test_a_language_of_many_copies_is_learned_from_its_different_texts(spark):
     assert names == ["de", "en"] * 20
 
 
+def test_a_language_of_long_texts_only_is_learned(spark):
+    rng = random.Random(5)
+    rows = [(passage(rng, "en"), "en") for _ in range(60)] + [(passage(rng, "de", 5000), "de") for _ in range(60)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    names, _ = model.predict(pa.array([passage(rng, lang, 12) for lang in ["de", "en"] * 20]))
+    assert names == ["de", "en"] * 20
+
+
 def test_odd_rows_and_empty_tables(spark):
     texts = odd_texts() + ["123 456", "— … —", "東京", "٣", "!!!"]
     docs = documents(spark, texts).selectExpr("*", "1 AS SCORE")
