@@ -24,8 +24,7 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-SENSITIVE = re.compile(r"secret|token|passw|pwd|key|auth|bearer|credential|private", re.ASCII | re.IGNORECASE)
-_SENSITIVE_BYTES = re.compile(SENSITIVE.pattern.encode(), re.IGNORECASE)
+SENSITIVE = ("secret", "token", "passw", "pwd", "key", "auth", "bearer", "credential", "private")
 _REST_OF_NAME = re.compile(r"[A-Za-z_-]{0,40}")
 _STRING = re.compile(r"""[^\s"'`]+""")
 #: Least length of a weighed string.
@@ -47,6 +46,17 @@ KINDS = ("assign", "access", "hex", "novel")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
+def _sensitive_ends(lowered: str | bytes) -> list[int]:
+    """Where the sensitive words of a lower-case text end; plain searches are ten times as fast as one pattern."""
+    ends = []
+    for word in SENSITIVE if isinstance(lowered, str) else [w.encode() for w in SENSITIVE]:
+        at = lowered.find(word)
+        while at >= 0:
+            ends.append(at + len(word))
+            at = lowered.find(word, ends[-1])
+    return sorted(ends)
+
+
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of the strings, free of white space and quotes, that follow a sensitive word.
 
@@ -54,11 +64,12 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
     those with both a letter and a digit. Punctuation around a string is not part of it.
     """
     done = 0
-    for word in SENSITIVE.finditer(text):
-        limit, direct = word.end() + NEAR, True
+    # the dotted capital I is the one letter that grows in lower case
+    for at in _sensitive_ends(text.replace("\u0130", "I").lower()):
+        limit, direct = at + NEAR, True
         if done >= limit:
             continue
-        for m in _STRING.finditer(text, max(done, _REST_OF_NAME.match(text, word.end()).end()), limit):
+        for m in _STRING.finditer(text, max(done, _REST_OF_NAME.match(text, at).end()), limit):
             end = m.end() if m.end() < limit else _STRING.match(text, m.start()).end()
             whole = text[m.start():end]
             bare = whole.lstrip(":=([{<>,.;")
@@ -69,31 +80,30 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
             direct = direct and not bare
 
 
-def _names(texts: pa.Array) -> list[dict]:
+def _names(texts: pa.Array) -> pa.StructArray:
     """The longer words of some texts, with a bit set for each passage before them and their number.
 
     Words near a sensitive one are left out, so a secret stays unknown however often it is used.
     """
     words = Words(texts, _IN_NAMES, lower=False)
     body = words.buffer.tobytes()
-    hits = np.array([-NEAR - 1] + [m.end() for m in _SENSITIVE_BYTES.finditer(body)])
+    hits = np.array([-NEAR - 1, *_sensitive_ends(body.lower())])
     last = hits[np.searchsorted(hits, words.start, "right") - 1]
     row = words.row()
     apart = (words.start - last > NEAR) | (last < words.start[words.first[row]])
     size = words.end - words.start
     chosen = np.flatnonzero(apart & (size >= LEAST) & (size <= LONGEST))
-    if not len(chosen):
-        return []
     values, start, end = BYTE_VALUES[words.buffer], words.start[chosen], words.end[chosen]
     before = words.start[np.maximum(chosen - 2, words.first[row[chosen]])]
     passages = np.uint64(1) << (range_hashes(values, before, start) >> np.uint64(58))
     names = range_hashes(values, start, end)
     order = np.argsort(names, kind="stable")
     first = np.flatnonzero(np.diff(names[order], prepend=~names[order[:1]]))
-    seen = np.bitwise_or.reduceat(passages[order], first).view(np.int64)
+    seen = (np.bitwise_or.reduceat(passages[order], first) if len(first) else passages).view(np.int64)
     uses = np.diff(np.append(first, len(order)))
-    return [{"name": body[start[i]:end[i]].decode(), "passages": p, "uses": n}
-            for i, p, n in zip(order[first].tolist(), seen.tolist(), uses.tolist())]
+    found = [body[a:b] for a, b in zip(start[order[first]].tolist(), end[order[first]].tolist())]
+    return pa.StructArray.from_arrays([pa.array(found, pa.binary()).cast(pa.string()), pa.array(seen), pa.array(uses, pa.int64())],
+                                      names=["name", "passages", "uses"])
 
 
 def identifier_dictionary(docs: DataFrame, text: str = "text", size: int = DICTIONARY_BYTES) -> bytes:
@@ -102,11 +112,10 @@ def identifier_dictionary(docs: DataFrame, text: str = "text", size: int = DICTI
     Passages are told apart by 64 bits for each word, so copies of a text count once; words with
     equally many bits are ranked by their uses.
     """
-    kind = pa.list_(pa.struct([("name", pa.string()), ("passages", pa.int64()), ("uses", pa.int64())]))
-
     def compute(_: pa.RecordBatch, texts: pa.Array) -> dict:
         # counted for all rows of a slice together, and handed on with its first row
-        return {"names": pa.array([_names(texts), *[[]] * (len(texts) - 1)], kind)}
+        names = _names(texts)
+        return {"names": pa.ListArray.from_arrays(pa.array([0] + [len(names)] * len(texts), pa.int32()), names)}
 
     names = map_texts(docs.select(text), "names array<struct<name:string,passages:bigint,uses:bigint>>", compute, text, drop_text=True)
     counts = names.select(F.inline("names")).groupBy("name").agg(
