@@ -122,6 +122,46 @@ def activity_gaps(df: DataFrame, key: str = "CustomerId", time_col: str = "Trans
     return df.where(F.col(key).isNotNull()).select(key).distinct().join(found, key, "left")
 
 
+def history_features(df: DataFrame, key: str = "CustomerId", time_col: str = "TransactionStartTime",
+                     amount: str = "Amount") -> DataFrame:
+    """``df`` with what was known of the row's ``key`` before its time: sum, mean, sample deviation and
+    number of amounts, and whole days since the last row.
+
+    Only rows with a strictly earlier time count, so a model trained on these columns sees nothing of
+    the future. Earlier hours enter as one summary each, and only the rows of one hour meet in a window:
+    a very active customer is spread over many tasks. Rows without a key or time get nulls.
+    """
+    new = ["total_transaction_amount", "avg_transaction_amount", "std_transaction_amount", "transaction_count", "days_since_last"]
+    known = F.col(key).isNotNull() & F.col(time_col).isNotNull()
+    rows = df.where(known).withColumn("_at", F.unix_micros(time_col)).withColumn("_hour", F.floor(F.col("_at") / 3_600_000_000))
+    hours = rows.groupBy(F.col(key).alias("_key"), F.col("_hour").alias("_of")).agg(
+        F.count(amount).alias("n"), F.avg(amount).alias("mean"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("s"),
+        F.coalesce(F.var_pop(amount), F.lit(0.0)).alias("v"), F.max(time_col).alias("t"))
+    so_far = Window.partitionBy("_key").orderBy("_of")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    # deviations are taken from the mean of the first hour with an amount, so that squares of large amounts don't cancel out
+    hours = hours.withColumn("_base", F.first("mean", ignorenulls=True).over(so_far))
+    off = F.coalesce(F.col("mean") - F.col("_base"), F.lit(0.0))
+    sums = {"_n": F.col("n"), "_s": F.col("s"), "_d": F.col("n") * off, "_q": F.col("n") * (F.col("v") + off * off)}
+    hours = hours.select("_key", "_of", "_base", F.max("t").over(earlier).alias("_last"),
+                         *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(name) for name, c in sums.items()])
+    both = rows.join(hours, (F.col(key) == F.col("_key")) & (F.col("_hour") == F.col("_of")))
+    within = Window.partitionBy(key, "_hour").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    off = F.col(amount) - F.col("_base")
+    count = F.col("_n") + F.count(amount).over(within)
+    total, apart, squares = (F.col(name) + F.coalesce(F.sum(c).over(within), F.lit(0.0))
+                             for name, c in (("_s", F.col(amount)), ("_d", off), ("_q", off * off)))
+    both = both.select(*df.columns, count.alias("_n"), total.alias("_s"), apart.alias("_d"), squares.alias("_q"),
+                       F.greatest("_last", F.max(time_col).over(within)).alias("_last"))
+    n = F.col("_n")
+    spread = F.sqrt(F.greatest(F.col("_q") - F.col("_d") * F.col("_d") / n, F.lit(0.0)) / (n - 1))
+    values = [F.col("_s"), F.when(n > 0, F.col("_s") / n), F.when(n > 1, spread), n,
+              floor_days_between(F.col(time_col), F.col("_last"))]
+    found = both.select(*df.columns, *[v.alias(c) for v, c in zip(values, new)])
+    kinds = ["double", "double", "double", "bigint", "bigint"]
+    return found.union(df.where(~known).select(*df.columns, *[F.lit(None).cast(k).alias(c) for k, c in zip(kinds, new)]))
+
+
 def enrich_transactions(df: DataFrame, key: str = "CustomerId", time_col: str = "TransactionStartTime",
                         customers: DataFrame | None = None) -> DataFrame:
     """Calendar features plus the columns of the row's customer (left join, row count kept).

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.functions.time import parse_utc_time
+from riskline.functions.time import calendar_columns, parse_utc_time
 from riskline.operators import features, preprocess
 from riskline.plans.common import (
     CUSTOMER_CTES,
@@ -180,6 +180,30 @@ FROM (SELECT DISTINCT CustomerId FROM times) LEFT JOIN gaps USING (CustomerId) G
 """
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with its customer's history as known when it started, for training without knowledge of the future."""
+    rows = transactions(spark, data_dir).select("TransactionId", "BatchId", "CustomerId", "TransactionStartTime", "Amount")
+    calendar = calendar_columns(F.col("TransactionStartTime"))
+    return features.history_features(rows).select(
+        "TransactionId", "BatchId", "CustomerId", "total_transaction_amount", "avg_transaction_amount", "std_transaction_amount",
+        "transaction_count", "days_since_last", *[calendar[c].alias(c) for c in ("transaction_hour", "transaction_month")])
+
+
+POINT_IN_TIME_FEATURES_SQL = TYPED_TRANSACTIONS_CTE + """,
+h AS (SELECT *, CustomerId IS NOT NULL AND TransactionStartTime IS NOT NULL AS known, sum(Amount) OVER w AS s, avg(Amount) OVER w AS a,
+             stddev_samp(Amount) OVER w AS d, count(Amount) OVER w AS n, max(TransactionStartTime) OVER w AS last FROM t
+      WINDOW w AS (PARTITION BY CustomerId ORDER BY TransactionStartTime
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))
+SELECT TransactionId, BatchId, CustomerId, CASE WHEN known THEN coalesce(s, 0.0) END AS total_transaction_amount,
+       CASE WHEN known THEN a END AS avg_transaction_amount, CASE WHEN known THEN d END AS std_transaction_amount,
+       CASE WHEN known THEN n END AS transaction_count,
+       CASE WHEN known THEN CAST(floor((epoch_us(TransactionStartTime) - epoch_us(last)) / 86400000000.0) AS BIGINT) END AS days_since_last,
+       CAST(hour(TransactionStartTime) AS INTEGER) AS transaction_hour,
+       CAST(month(TransactionStartTime) AS INTEGER) AS transaction_month
+FROM h
+"""
+
+
 def deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction records without their re-deliveries, written out.
 
