@@ -149,7 +149,7 @@ def _tables(odd_dir, small_dir, target):
     for folder, source in (("a", odd_dir), ("b", small_dir)):
         os.makedirs(os.path.join(target, folder))
         for name in ("transactions", "score_requests"):
-            shutil.copy(os.path.join(source, f"{name}.parquet"), os.path.join(target, folder))
+            shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(target, folder, f"{name}.parquet"))
     return os.path.join(target, "a"), os.path.join(target, "b")
 
 
@@ -158,7 +158,7 @@ def test_streams_start_anew_when_their_one_file_is_replaced(spark, odd_dir, smal
     counts = {jobs.daily_volume_stream: "transactions", jobs.request_counts_stream: "deliveries", jobs.dedupe_score_requests: "deliveries"}
     total = {job: sum(r[c] for r in job(spark, first).collect()) for job, c in counts.items()}
     for name in ("transactions", "score_requests"):
-        shutil.copy(os.path.join(second, f"{name}.parquet"), first)
+        shutil.copyfile(os.path.join(second, f"{name}.parquet"), os.path.join(first, f"{name}.parquet"))
     for job, column in counts.items():
         replaced = sum(r[column] for r in job(spark, first).collect())
         assert replaced == sum(r[column] for r in job(spark, second).collect()) != total[job]
