@@ -142,3 +142,15 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert base.fillna(-1).values.tolist() == other.fillna(-1).values.tolist()
     assert rfm.values.tolist() == rfm_other.values.tolist()
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_duplicate_rows_hold_no_columns(spark):
+    # Made-up rows: a null moves between columns, zero has two signs, and only the last two rows are equal to earlier ones.
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("b", "c", float("nan")), ("b", "c", float("nan")), ("a", None, -0.0)]
+    counted = audit.duplicate_rows(spark.createDataFrame(rows, "x string, y string, z double"))
+    assert tuple(counted.first())[:2] == (6, 2)
+    assert "keys=[x" not in _plan(counted)
