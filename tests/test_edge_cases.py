@@ -154,3 +154,10 @@ def test_duplicate_rows_hold_no_columns(spark):
     counted = audit.duplicate_rows(spark.createDataFrame(rows, "x string, y string, z double"))
     assert tuple(counted.first())[:2] == (6, 2)
     assert "keys=[x" not in _plan(counted)
+
+
+def test_cardinality_counts_values_one_by_one(spark):
+    rows = [("a", None, 0.0, 1), ("b", None, -0.0, 1), ("a", None, float("nan"), 2), (None, None, 0.1, None)]
+    counted = profile.column_cardinality(spark.createDataFrame(rows, "x string, y string, z double, n int"))
+    assert [r["distinct"] for r in counted.orderBy("position").collect()] == [2, 0, 2, 2]
+    assert "Expand" not in _plan(counted)
