@@ -161,3 +161,12 @@ def test_cardinality_counts_values_one_by_one(spark):
     counted = profile.column_cardinality(spark.createDataFrame(rows, "x string, y string, z double, n int"))
     assert [r["distinct"] for r in counted.orderBy("position").collect()] == [2, 0, 2, 2]
     assert "Expand" not in _plan(counted)
+
+
+def test_class_separators_do_not_sort_the_rows(spark):
+    rows = [(0, "a", "x", 1.0, None), (0, "a", None, 2.0, None), (1, "b", "x", 1.0, "y"), (1, "b", "z", 1.0, None), (None, "c", "x", 1.0, None)]
+    df = spark.createDataFrame(rows, "y int, k string, other string, v double, gap string")
+    found = audit.class_separators(df, "y")
+    assert sorted(map(tuple, found.collect())) == [("k", 0, "a"), ("k", 1, "b")]
+    assert "min(k" in _plan(found) and "min(other" not in _plan(found)
+    assert audit.class_separators(df.drop("k"), "y").count() == 0
