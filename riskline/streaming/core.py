@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+#: Files are taken into one micro-batch up to this size, as each batch has costs of its own.
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parquet files read as a stream in file order; ``path`` is a folder or one file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -61,7 +65,7 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
 
 
-def _child_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def child_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -80,10 +84,10 @@ def current_table(spark: SparkSession, path: str, schema: T.StructType, keys: li
     the number of keys rather than the length of the stream. Nothing is deleted.
     """
     snaps_root = path.rstrip("/") + "_snapshots"
-    snaps = sorted(int(d.split("=", 1)[1]) for d in _child_dirs(spark, snaps_root, "upto="))
+    snaps = sorted(int(d.split("=", 1)[1]) for d in child_dirs(spark, snaps_root, "upto="))
     upto = snaps[-1] if snaps else -1
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    batches = sorted(int(d.split("=", 1)[1]) for d in _child_dirs(spark, path, "batch_id="))
+    batches = sorted(int(d.split("=", 1)[1]) for d in child_dirs(spark, path, "batch_id="))
     pending = [b for b in batches if b > upto]
     log = read_log(spark, path, schema).where(F.col("batch_id") > upto)
     if upto >= 0:

@@ -144,6 +144,14 @@ def test_streams_lose_nothing_when_files_arrive_out_of_order(spark, data_root):
                     os.path.join(small, "score_requests.parquet")).select("request_id").distinct().count()
 
 
+def test_small_files_share_a_micro_batch(spark, small_dir, tmp_path):
+    source, out = tmp_path / "source", str(tmp_path / "out")
+    source.mkdir()
+    _reversed_parts(os.path.join(small_dir, "score_requests.parquet"), str(source))
+    assert_same(jobs.run_dedupe(spark, str(source), out, str(tmp_path / "at")), jobs.DEDUPE_SCORE_REQUESTS_SQL, small_dir)
+    assert [d for d in os.listdir(out) if d.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def _tables(odd_dir, small_dir, target):
     """Two folders with different tables of the same names."""
     for folder, source in (("a", odd_dir), ("b", small_dir)):
