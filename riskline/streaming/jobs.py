@@ -14,7 +14,7 @@ from riskline.operators.scoring import score_with, typed_requests, validate_requ
 from riskline.session import work_path
 from riskline.sources.schema import RAW_TRANSACTION_SCHEMA, SCORE_REQUEST_SCHEMA
 from riskline.sources.tables import input_fingerprint, load_transactions, table_path
-from riskline.streaming.core import batch_writer, current_table, file_stream, is_folder, read_log, run_to_end
+from riskline.streaming.core import batch_writer, child_dirs, current_table, file_stream, is_folder, read_log, run_to_end
 
 # Longest lateness the daily counts accept: rows arrive up to 12 days late.
 DAILY_LATENESS = "14 days"
@@ -179,26 +179,25 @@ def run_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str) -> D
     Each micro-batch writes its own first deliveries, which are merged on reading.
     Requests that no earlier batch held are also appended, once each, to ``out + '_new'``.
     """
-    def unseen(batch: DataFrame) -> DataFrame:
-        # the batch's own folder is written before, so a repeated attempt finds the same earlier ones
-        log = read_log(spark, out, _FIRST_SCHEMA)
-        earlier = log.groupBy("request_id").agg(F.min("batch_id").alias("since"))
-        mine = first_deliveries(batch).alias("b").join(earlier.alias("e"), F.col("b.request_id").eqNullSafe(F.col("e.request_id")))
-        return mine.select("b.*", "since")
-
     stream = file_stream(spark, source, SCORE_REQUEST_SCHEMA)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch_writer((out, first_deliveries))(batch, batch_id)
-        batch_writer((out + "_new", lambda b: unseen(b).where(F.col("since") == batch_id).drop("since")))(batch, batch_id)
-
-    run_to_end(stream, write, checkpoint, output_mode="append")
+    run_to_end(stream, batch_writer((out, first_deliveries)), checkpoint, output_mode="append")
+    emit_new_requests(spark, out, out + "_new")
     merged = read_log(spark, out, _FIRST_SCHEMA).groupBy("request_id").agg(
         F.min_by(_delivery_row(), _delivery_order()).alias("first"),
         F.sum("deliveries").cast("bigint").alias("deliveries"))
     return merged.select("request_id", "first.*", "deliveries")
 
 
+def emit_new_requests(spark: SparkSession, log_path: str, new_path: str) -> None:
+    """Write each request to the folder of the first batch that held it, for the batches without such a folder."""
+    done = [int(d.split("=", 1)[1]) for d in child_dirs(spark, new_path, "batch_id=")]
+    row = F.struct(*[f for f in _FIRST_SCHEMA.fieldNames() if f != "request_id"])
+    first = read_log(spark, log_path, _FIRST_SCHEMA).groupBy("request_id").agg(
+        F.min_by(row, "batch_id").alias("first"), F.min("batch_id").alias("batch_id"))
+    first.where(~F.col("batch_id").isin(done)).select("request_id", "first.*", "batch_id").write.partitionBy("batch_id").option(
+        "partitionOverwriteMode", "dynamic").mode("overwrite").parquet(new_path)
+
+
 def dedupe_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request id: its first delivery and how many times it arrived."""
     source = table_path(data_dir, "score_requests")
