@@ -14,7 +14,7 @@ from riskline.operators.scoring import score_with, typed_requests, validate_requ
 from riskline.session import work_path
 from riskline.sources.schema import RAW_TRANSACTION_SCHEMA, SCORE_REQUEST_SCHEMA
 from riskline.sources.tables import input_fingerprint, load_transactions, table_path
-from riskline.streaming.core import batch_writer, child_dirs, current_table, file_stream, is_folder, read_log, run_to_end
+from riskline.streaming.core import _child_dirs, batch_writer, current_table, file_stream, is_folder, read_log, run_to_end
 
 # Longest lateness the daily counts accept: rows arrive up to 12 days late.
 DAILY_LATENESS = "14 days"
@@ -190,7 +190,7 @@ def run_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str) -> D
 
 def emit_new_requests(spark: SparkSession, log_path: str, new_path: str) -> None:
     """Write each request to the folder of the first batch that held it, for the batches without such a folder."""
-    done = [int(d.split("=", 1)[1]) for d in child_dirs(spark, new_path, "batch_id=")]
+    done = [int(d.split("=", 1)[1]) for d in _child_dirs(spark, new_path, "batch_id=")]
     row = F.struct(*[f for f in _FIRST_SCHEMA.fieldNames() if f != "request_id"])
     first = read_log(spark, log_path, _FIRST_SCHEMA).groupBy("request_id").agg(
         F.min_by(row, "batch_id").alias("first"), F.min("batch_id").alias("batch_id"))
